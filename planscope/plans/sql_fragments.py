@@ -96,3 +96,40 @@ def children_cte(source: str, name: str, parent: str, key: str, child: str) -> s
   SELECT s.*, u.{child}, u.{child}_idx FROM {source} s, LATERAL (
     SELECT unnest({a}) AS {child}, generate_subscripts({a}, 1) - 1 AS {child}_idx) u
 )"""
+
+
+def on(a: str, b: str, cols) -> str:
+    """Null-safe equality of ``cols`` between aliases ``a`` and ``b``."""
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
+
+
+COLLECTION_COLS = ["run_id", "countyfips", "state", "zipcode", "year"]
+PAGE_COLS = [*COLLECTION_COLS, "page_offset"]
+PLACE_COLS = ["countyfips", "state", "zipcode", "year"]
+COLL = ", ".join(COLLECTION_COLS)
+PAGEK = ", ".join(PAGE_COLS)
+PLACEK = ", ".join(PLACE_COLS)
+
+N_PLANS = f"CASE WHEN json_type(body, '$.\"plans\"') = 'ARRAY' THEN json_array_length(body, '$.\"plans\"') ELSE 0 END"
+
+# Per collection: pages, plans, distinct ids, last total, failed offsets, complete.
+COLLECTION_SUMMARY_CTE = f"""
+coll AS (SELECT DISTINCT {COLL} FROM classified),
+page_keys AS (SELECT DISTINCT {PAGEK} FROM classified),
+pg AS (SELECT {PAGEK}, {N_PLANS} AS n_plans, coalesce({whole('body', 'total')}, 0) AS total FROM pages),
+agg_pages AS (SELECT {COLL}, count(*) AS n_pages, sum(n_plans) AS n_plans,
+                     arg_max(total, page_offset) AS last_total FROM pg GROUP BY ALL),
+failed AS (SELECT {', '.join('k.' + c for c in COLLECTION_COLS)}, count(*) AS failed_offsets FROM page_keys k
+           WHERE NOT EXISTS (SELECT 1 FROM pg WHERE {on('pg', 'k', PAGE_COLS)}) GROUP BY ALL),
+dist AS (SELECT {COLL}, count(DISTINCT pid) AS n_distinct FROM (
+           SELECT {COLL}, {text('plan', 'id')} AS pid FROM page_plans) WHERE pid IS NOT NULL GROUP BY ALL),
+summary AS (
+  SELECT {', '.join('c.' + x for x in COLLECTION_COLS)},
+         CAST(coalesce(a.n_pages, 0) AS INTEGER) AS n_pages, CAST(coalesce(a.n_plans, 0) AS BIGINT) AS n_plans,
+         CAST(coalesce(d.n_distinct, 0) AS BIGINT) AS n_distinct_plans, CAST(a.last_total AS BIGINT) AS last_total,
+         CAST(coalesce(f.failed_offsets, 0) AS INTEGER) AS failed_offsets,
+         coalesce(coalesce(f.failed_offsets, 0) = 0 AND coalesce(a.n_plans, 0) = a.last_total, false) AS complete
+  FROM coll c LEFT JOIN agg_pages a ON {on('a', 'c', COLLECTION_COLS)}
+              LEFT JOIN failed f ON {on('f', 'c', COLLECTION_COLS)}
+              LEFT JOIN dist d ON {on('d', 'c', COLLECTION_COLS)}
+)"""
