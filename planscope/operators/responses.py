@@ -56,14 +56,22 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body, VARIANT) and ``outcome`` to each response row.
 
     The body is parsed only for status 200; ``doc`` is NULL unless the body is
-    one JSON object.
+    one JSON object. Parsing happens inside a one-row ``inline`` generator:
+    filters and projections above it refer to its output column, so Catalyst
+    cannot copy the parse into each of them and every body is parsed once.
     """
-    doc = F.when(F.col("status") == 200, J.parse_object("body"))
+    ok200 = F.col("status") == 200
+    parsed = F.struct(
+        F.when(ok200, F.try_parse_json("body")).alias("__raw"),
+        F.coalesce(F.endswith(F.rtrim(F.col("body"), F.lit(" \t\n\r")), F.lit("}")), F.lit(False)).alias("__closed"),
+    )
+    r = responses.select("*", F.inline(F.array(parsed)))
+    doc = F.when(J.is_object(F.col("__raw")) & F.col("__closed"), F.col("__raw"))
     return (
-        responses.withColumn("doc", doc)
+        r.withColumn("doc", doc).drop("__raw", "__closed")
         .withColumn(
             "outcome",
-            F.when(F.col("status") != 200, F.lit(HTTP_ERROR))
+            F.when(~ok200, F.lit(HTTP_ERROR))
             .when(F.col("doc").isNull(), F.lit(INVALID_JSON))
             .when(J.has_key(F.col("doc"), "error"), F.lit(ERROR_BODY))
             .otherwise(F.lit(OK)),
