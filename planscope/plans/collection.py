@@ -29,6 +29,24 @@ def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def land_to_stores(responses: DataFrame, landing_dir: str, quarantine_dir: str) -> None:
+    """Write ok responses (with bodies) to the landing store and the rest, with outcome, to quarantine.
+
+    Only response ids not yet in either store are appended, so re-running on
+    the same input changes neither store.
+    """
+    spark = responses.sparkSession
+    r = with_outcome(responses).drop("doc").dropDuplicates(["response_id"])
+    for path, rows in ((landing_dir, r.where(F.col("outcome") == OK)), (quarantine_dir, r.where(F.col("outcome") != OK))):
+        try:
+            seen = spark.read.parquet(path).select("response_id")
+            rows = rows.join(seen, "response_id", "left_anti")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+        rows.write.mode("append").partitionBy("year").parquet(path)
+
+
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported total and plan count of each distinct status-200 JSON-object body."""
     r = with_outcome(plan_responses(spark, data_dir)).where(F.col("outcome").isin(OK, ERROR_BODY))

@@ -137,25 +137,66 @@ def plan_churn_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where((F.col("n_plans") > 0) & (F.col("n_prev") > 0)).drop("n_prev")
 
 
-def plan_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated premium history per offer: one row per period of unchanged premium."""
-    rows = good_plan_rows(plan_responses(spark, data_dir), lambda p: F.struct(
+OFFER = [*PLACE, "plan_id"]
+
+
+def premium_versions(responses: DataFrame) -> DataFrame:
+    """Premium of every version of every offer (copies included), with its version order."""
+    rows = good_plan_rows(responses, lambda p: F.struct(
         J.text(p, "id").alias("plan_id"), J.num(p, "premium").alias("premium")))
-    key = [*PLACE, "plan_id"]
-    v = rows.select(*PLACE, "plan.plan_id", "plan.premium", "fetched_at", "response_id", "position").where(
+    return rows.select(*PLACE, "plan.plan_id", "plan.premium", "fetched_at", "response_id", "position").where(
         F.col("plan_id").isNotNull())
-    w = Window.partitionBy(*key).orderBy("fetched_at", "response_id", "position")
+
+
+def offer_periods(versions: DataFrame) -> DataFrame:
+    """Periods of unchanged premium per offer from its versions (copies are skipped).
+
+    A period starts at the first version and at each version whose premium
+    differs from the previous one (null equals null).
+    """
+    w = Window.partitionBy(*OFFER).orderBy("fetched_at", "response_id", "position")
     prev = F.struct(F.lag("response_id").over(w), F.lag("position").over(w))
-    v = v.withColumn("__copy", prev == F.struct(F.col("response_id"), F.col("position")))
+    v = versions.withColumn("__copy", prev == F.struct(F.col("response_id"), F.col("position")))
     v = v.where(~F.coalesce("__copy", F.lit(False)))
     changed = ~F.lag("premium").over(w).eqNullSafe(F.col("premium")) | F.lag("response_id").over(w).isNull()
     v = v.withColumn("__start", changed.cast("int")).withColumn("__period", F.sum("__start").over(w))
-    periods = v.groupBy(*key, "__period").agg(
-        F.min("fetched_at").alias("valid_from"), F.first("premium").alias("premium"),
+    periods = v.groupBy(*OFFER, "__period").agg(
+        F.min("fetched_at").alias("valid_from"),
+        F.min_by("premium", F.struct("fetched_at", "response_id", "position")).alias("premium"),
         F.count(F.lit(1)).cast("int").alias("n_versions"))
-    pw = Window.partitionBy(*key).orderBy("__period")
+    pw = Window.partitionBy(*OFFER).orderBy("__period")
     out = periods.withColumn("valid_to", F.lead("valid_from").over(pw))
-    return out.select(*key, "valid_from", "premium", "valid_to", F.col("valid_to").isNull().alias("is_current"), "n_versions")
+    return out.select(*OFFER, "valid_from", "premium", "valid_to", F.col("valid_to").isNull().alias("is_current"), "n_versions")
+
+
+def plan_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated premium history per offer: one row per period of unchanged premium."""
+    return offer_periods(premium_versions(plan_responses(spark, data_dir)))
+
+
+class HistoryStore:
+    """Stored premium history: the versions seen so far, merged run by run.
+
+    Versions are kept (not only periods) so a late version that falls inside
+    a stored period splits it correctly. Each merge writes a new numbered
+    version of the store; periods are derived on read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        from planscope.plans.incremental import OfferStore
+        self._store = OfferStore(spark, root)
+        self.spark = spark
+
+    def merge(self, responses: DataFrame) -> DataFrame:
+        new = premium_versions(responses).dropDuplicates([*OFFER, "response_id", "position"])
+        cur = self._store.current()
+        merged = new if cur is None else cur.unionByName(new).dropDuplicates([*OFFER, "response_id", "position"])
+        v = self._store._versions()
+        merged.write.mode("errorifexists").parquet(f"{self._store.root}/v={(v[-1] + 1) if v else 0}")
+        return self.periods()
+
+    def periods(self) -> DataFrame:
+        return offer_periods(self._store.current())
 
 
 def premium_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
