@@ -56,8 +56,12 @@ def is_object(x: Column) -> Column:
 
 
 def as_number(x: Column) -> Column:
-    """JSON number as double; NULL for any other type, JSON null or absence."""
-    return F.when(is_number(x), F.try_variant_get(x, "$", "double"))
+    """JSON number as double; NULL for any other type, JSON null or absence.
+
+    Objects, arrays and null never cast to double, so only text and
+    booleans need to be excluded by type.
+    """
+    return F.when(~_scalar_type(x).isin("STRING", "BOOLEAN"), F.try_variant_get(x, "$", "double"))
 
 
 def as_long(x: Column) -> Column:
@@ -90,6 +94,22 @@ def items(v: Column, key: str) -> Column:
     return array_of(get(v, key))
 
 
+def text_is(v: Column, key: str, value: str) -> Column:
+    """``v[key]`` is the string ``value``.
+
+    Reads the value with a plain cast, which skips the type check: a number,
+    boolean, object or array never casts to a code value made of letters, so
+    the result equals the strict comparison for such codes. Cheap inside
+    higher-order functions, which Spark evaluates without code generation.
+    """
+    return F.try_variant_get(v, f"$['{key}']", "string") == F.lit(value)
+
+
+def text_in(v: Column, key: str, values) -> Column:
+    """``v[key]`` is one of the string code ``values`` (see :func:`text_is`)."""
+    return F.try_variant_get(v, f"$['{key}']", "string").isin(*values)
+
+
 def has_key(v: Column, key: str) -> Column:
     """True when ``v`` is an object holding ``key``, even with a null value."""
     return get(v, key).isNotNull()

@@ -18,12 +18,12 @@ def entries(b: Column) -> Column:
 
 def first_benefit(p: Column, benefit_type: str) -> Column:
     """The first benefit of ``p`` with exactly this type (NULL if none)."""
-    return F.get(F.filter(benefits(p), lambda b: J.text(b, "type") == F.lit(benefit_type)), 0)
+    return F.get(F.filter(benefits(p), lambda b: F.coalesce(J.text_is(b, "type", benefit_type), F.lit(False))), 0)
 
 
 def first_entry(b: Column, tier: str = IN_NETWORK) -> Column:
     """The first cost-sharing entry of benefit ``b`` in this network tier."""
-    return F.get(F.filter(entries(b), lambda c: J.text(c, "network_tier") == F.lit(tier)), 0)
+    return F.get(F.filter(entries(b), lambda c: F.coalesce(J.text_is(c, "network_tier", tier), F.lit(False))), 0)
 
 
 def first_match(arr: Column, **equals: str) -> Column:
@@ -31,7 +31,7 @@ def first_match(arr: Column, **equals: str) -> Column:
     def cond(x):
         out = F.lit(True)
         for k, v in equals.items():
-            out = out & (J.text(x, k) == F.lit(v))
+            out = out & J.text_is(x, k, v)
         return F.coalesce(out, F.lit(False))
     return F.get(F.filter(arr, cond), 0)
 
@@ -41,9 +41,9 @@ def max_amount(arr: Column, types: tuple[str, ...] | None = None, **equals: str)
     def cond(x):
         out = F.lit(True)
         for k, v in equals.items():
-            out = out & (J.text(x, k) == F.lit(v))
+            out = out & J.text_is(x, k, v)
         if types is not None:
-            out = out & J.text(x, "type").isin(*types)
+            out = out & J.text_in(x, "type", types)
         return F.coalesce(out, F.lit(False))
     return F.array_max(F.filter(F.transform(F.filter(arr, cond), lambda x: J.num(x, "amount")),
                                 lambda a: a.isNotNull()))

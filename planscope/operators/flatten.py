@@ -26,49 +26,35 @@ DEDUCTIBLE_COLUMNS = [
 
 
 def cost_sharing_struct(c: Column) -> Column:
-    return F.struct(
-        J.text(c, "network_tier").alias("network_tier"),
-        J.num(c, "copay_amount").alias("copay"),
-        J.num(c, "coinsurance_rate").alias("coinsurance_rate"),
-        J.text(c, "display_string").alias("display_string"),
-    )
+    return F.struct(*[J.get(c, k).alias(k) for k in ("network_tier", "copay_amount", "coinsurance_rate", "display_string")])
 
 
 def benefit_struct(b: Column) -> Column:
     return F.struct(
-        J.text(b, "type").alias("benefit_type"),
-        J.text(b, "name").alias("benefit_name"),
-        J.flag(b, "covered").alias("covered"),
+        J.get(b, "type").alias("type"), J.get(b, "name").alias("name"), J.get(b, "covered").alias("covered"),
         F.transform(J.items(b, "cost_sharings"), cost_sharing_struct).alias("entries"),
     )
 
 
 def benefit_payload(p: Column) -> Column:
-    """Plan -> struct(plan_id, plan_name, premium, benefits[entries[]])."""
+    """Plan -> the raw values flattening needs, still as VARIANT leaves.
+
+    Only plain field lookups run inside ``transform`` (evaluated without code
+    generation); the JSON type checks run after the explode, in generated code.
+    """
     return F.struct(
-        J.text(p, "id").alias("plan_id"),
-        J.text(p, "name").alias("plan_name"),
-        J.num(p, "premium").alias("premium"),
+        J.get(p, "id").alias("id"), J.get(p, "name").alias("name"), J.get(p, "premium").alias("premium"),
         F.transform(J.items(p, "benefits"), benefit_struct).alias("benefits"),
     )
 
 
 def deductible_struct(d: Column) -> Column:
-    display = F.when(J.has_key(d, "display_string"), J.text(d, "display_string")).otherwise(F.lit(""))
-    return F.struct(
-        J.text(d, "network_tier").alias("network_tier"),
-        J.text(d, "type").alias("deductible_type"),
-        J.num(d, "amount").alias("deductible_amount"),
-        J.text(d, "family_cost").alias("family_cost"),
-        display.alias("display_string"),
-    )
+    return F.struct(*[J.get(d, k).alias(k) for k in ("network_tier", "type", "amount", "family_cost", "display_string")],
+                    J.has_key(d, "display_string").alias("has_display"))
 
 
 def deductible_payload(p: Column) -> Column:
-    return F.struct(
-        J.text(p, "id").alias("plan_id"),
-        F.transform(J.items(p, "deductibles"), deductible_struct).alias("deductibles"),
-    )
+    return F.struct(J.get(p, "id").alias("id"), F.transform(J.items(p, "deductibles"), deductible_struct).alias("deductibles"))
 
 
 def benefit_rows(pages: DataFrame, key: Sequence[str] = COLLECTION, plans_col: str = "plans") -> DataFrame:
@@ -79,22 +65,31 @@ def benefit_rows(pages: DataFrame, key: Sequence[str] = COLLECTION, plans_col: s
     benefits and identical entries are kept.
     """
     key = list(key)
-    return (
+    rows = (
         pages.select(*key, F.explode(plans_col).alias("p"))
-        .select(*key, "p.plan_id", "p.plan_name", "p.premium", F.explode("p.benefits").alias("b"))
-        .select(*key, "plan_id", "plan_name", "premium",
-                "b.benefit_type", "b.benefit_name", "b.covered", F.explode("b.entries").alias("e"))
-        .select(*key, *BENEFIT_COLUMNS[:6], "e.network_tier", "e.copay", "e.coinsurance_rate", "e.display_string")
+        .select(*key, "p.id", "p.name", "p.premium", F.explode("p.benefits").alias("b"))
+        .select(*key, "id", "name", "premium", "b.type", F.col("b.name").alias("bname"), "b.covered",
+                F.explode("b.entries").alias("e"))
+    )
+    return rows.select(
+        *key, J.as_string(F.col("id")).alias("plan_id"), J.as_string(F.col("name")).alias("plan_name"),
+        J.as_number(F.col("premium")).alias("premium"), J.as_string(F.col("type")).alias("benefit_type"),
+        J.as_string(F.col("bname")).alias("benefit_name"), J.as_boolean(F.col("covered")).alias("covered"),
+        J.as_string(F.col("e.network_tier")).alias("network_tier"), J.as_number(F.col("e.copay_amount")).alias("copay"),
+        J.as_number(F.col("e.coinsurance_rate")).alias("coinsurance_rate"),
+        J.as_string(F.col("e.display_string")).alias("display_string"),
     )
 
 
 def deductible_rows(pages: DataFrame, key: Sequence[str] = COLLECTION, plans_col: str = "plans") -> DataFrame:
     """One row per deductible entry; ``display_string`` is "" when the key is absent."""
     key = list(key)
-    return (
-        pages.select(*key, F.explode(plans_col).alias("p"))
-        .select(*key, "p.plan_id", F.explode("p.deductibles").alias("d"))
-        .select(*key, "plan_id", "d.*")
+    rows = pages.select(*key, F.explode(plans_col).alias("p")).select(*key, "p.id", F.explode("p.deductibles").alias("d"))
+    display = F.when(F.col("d.has_display"), J.as_string(F.col("d.display_string"))).otherwise(F.lit(""))
+    return rows.select(
+        *key, J.as_string(F.col("id")).alias("plan_id"), J.as_string(F.col("d.network_tier")).alias("network_tier"),
+        J.as_string(F.col("d.type")).alias("deductible_type"), J.as_number(F.col("d.amount")).alias("deductible_amount"),
+        J.as_string(F.col("d.family_cost")).alias("family_cost"), display.alias("display_string"),
     )
 
 

@@ -69,12 +69,12 @@ def mental_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     need no separate distinct aggregation.
     """
     def payload(p):
-        base = FL.benefit_payload(p)
-        return F.struct(J.text(p, "design_type").alias("design_type"), base["plan_id"].alias("plan_id"),
-                        base["plan_name"].alias("plan_name"), base["premium"].alias("premium"),
-                        F.filter(base["benefits"], lambda b: b["benefit_type"].isin(*MENTAL_HEALTH_TYPES)).alias("benefits"))
+        mh = F.filter(J.items(p, "benefits"), lambda b: F.coalesce(J.text_in(b, "type", MENTAL_HEALTH_TYPES), F.lit(False)))
+        return F.struct(F.coalesce(J.text_in(p, "design_type", STANDARD_DESIGNS), F.lit(False)).alias("standard"),
+                        J.get(p, "id").alias("id"), J.get(p, "name").alias("name"), J.get(p, "premium").alias("premium"),
+                        F.transform(mh, FL.benefit_struct).alias("benefits"))
     pages = page_plans(plan_responses(spark, data_dir), payload)
-    pages = pages.withColumn("plans", F.filter("plans", lambda p: p["design_type"].isin(*STANDARD_DESIGNS)))
+    pages = pages.withColumn("plans", F.filter("plans", lambda p: p["standard"]))
     rows = FL.benefit_rows(pages)
     covered = F.col("covered") == F.lit(True)
     keys = ["state", "year", "benefit_type", "network_tier"]
