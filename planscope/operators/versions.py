@@ -20,13 +20,14 @@ Payload = Callable[[Column], Column]
 def good_plan_rows(responses: DataFrame, payload: Payload) -> DataFrame:
     """One row per plan row of every good response; ``plan`` holds ``payload(plan)``.
 
-    The payload is applied on the map side, so later shuffles carry only the
-    fields it keeps. Copies of a response give repeated rows; the latest
-    version is unaffected, counts must call :func:`without_copies`.
+    Plans are exploded first and the payload is applied to each plan row in
+    a plain projection (generated code), on the map side, so later shuffles
+    carry only the fields it keeps. Copies of a response give repeated rows;
+    the latest version is unaffected, counts must call :func:`without_copies`.
     """
-    g = good_responses(responses).select(
-        *PAGE, "response_id", "fetched_at", F.transform(plans_of("doc"), payload).alias("plans"))
-    return explode_plans(g)
+    g = good_responses(responses).select(*PAGE, "response_id", "fetched_at", plans_of("doc").alias("plans"))
+    rows = explode_plans(g)
+    return rows.withColumn("plan", payload(F.col("plan")))
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
