@@ -356,3 +356,42 @@ SELECT countyfips, year, CAST(count(*) AS INTEGER) AS n_qualifying,
        arg_min(mh_copay, (premium, plan_id)) AS mh_copay
 FROM q GROUP BY ALL
 """
+
+
+def mental_health_cost_by_issuer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, plan year and issuer: how its plans cover outpatient mental-health visits.
+
+    Over latest plan versions (state of the latest version): plans, plans
+    whose first outpatient mental-health benefit is covered, plans among
+    those with no in-network coinsurance, and the exact median in-network
+    copay of the covered ones.
+    """
+    def payload(p):
+        mh = PF.first_benefit(p, MH_OUTPATIENT)
+        e = PF.first_entry(mh)
+        return F.struct(J.text(p, "id").alias("plan_id"), J.text(J.get(p, "issuer"), "id").alias("issuer_id"),
+                        (J.flag(mh, "covered") == F.lit(True)).alias("covered"),
+                        J.num(e, "copay_amount").alias("copay"), J.num(e, "coinsurance_rate").alias("rate"))
+    plans = latest_plans(plan_responses(spark, data_dir), payload).select(
+        "state", "year", "plan_id", "plan.issuer_id", F.coalesce("plan.covered", F.lit(False)).alias("covered"),
+        "plan.copay", "plan.rate")
+    keys = ["state", "year", "issuer_id"]
+    agg = plans.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_plans"), F.count_if("covered").alias("n_covering"),
+        F.count_if(F.col("covered") & (F.col("rate") == 0)).alias("n_no_coinsurance"))
+    med = exact_median(plans.where("covered"), keys, "copay", "median_copay")
+    return null_safe_join(agg, med, keys, "left").select(*keys, "n_plans", "n_covering", "n_no_coinsurance", "median_copay")
+
+
+MENTAL_HEALTH_COST_BY_ISSUER_SQL = f"""
+WITH {_LATEST_PLANS},
+m AS (SELECT state, year, plan_id, {Q.text("json_extract(plan, '$.issuer')", 'id')} AS issuer_id,
+             {_first_benefit(MH_OUTPATIENT)} AS mh FROM lp),
+e AS (SELECT *, coalesce({Q.flag('mh', 'covered')}, false) AS covered, {_first_in_network('mh')} AS ent FROM m),
+v AS (SELECT state, year, plan_id, issuer_id, covered, {Q.num('ent', 'copay_amount')} AS copay,
+             {Q.num('ent', 'coinsurance_rate')} AS rate FROM e)
+SELECT state, year, issuer_id, count(*) AS n_plans, count(*) FILTER (WHERE covered) AS n_covering,
+       count(*) FILTER (WHERE covered AND rate = 0) AS n_no_coinsurance,
+       median(copay) FILTER (WHERE covered) AS median_copay
+FROM v GROUP BY ALL
+"""

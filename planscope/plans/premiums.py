@@ -18,6 +18,7 @@ from planscope.operators.responses import PLACE, null_safe_join
 from planscope.operators.versions import (
     exact_median, good_plan_rows, latest, latest_offers, latest_plans, without_copies,
 )
+from planscope.plans import sql_fragments as Q
 from planscope.sources.tables import plan_responses
 
 
@@ -299,24 +300,19 @@ def approx_premium_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
                     F.col("q")[2].alias("p90")))
 
 
-def _q():
-    from planscope.plans import sql_fragments as Q
-    return Q
 
-
-_Q = _q()
-_OFFERS = f"""{_Q.RESPONSES_CTE}, {_Q.GOOD_PLANS_CTE},
-ids AS (SELECT *, {_Q.text('plan', 'id')} AS plan_id FROM good_plans),
-{_Q.latest_cte("(SELECT * FROM ids WHERE plan_id IS NOT NULL)", "lo", "countyfips, year, plan_id")},
-offers AS (SELECT countyfips, year, plan_id, state, {_Q.text('plan', 'name')} AS plan_name,
-                  {_Q.num('plan', 'premium')} AS premium, {_Q.text('plan', 'metal_level')} AS metal_level FROM lo)"""
+_OFFERS = f"""{Q.RESPONSES_CTE}, {Q.GOOD_PLANS_CTE},
+ids AS (SELECT *, {Q.text('plan', 'id')} AS plan_id FROM good_plans),
+{Q.latest_cte("(SELECT * FROM ids WHERE plan_id IS NOT NULL)", "lo", "countyfips, year, plan_id")},
+offers AS (SELECT countyfips, year, plan_id, state, {Q.text('plan', 'name')} AS plan_name,
+                  {Q.num('plan', 'premium')} AS premium, {Q.text('plan', 'metal_level')} AS metal_level FROM lo)"""
 
 SEARCH_PLANS_SQL = f"""
-WITH {_Q.RESPONSES_CTE}, {_Q.GOOD_PLANS_CTE},
-ids AS (SELECT *, {_Q.text('plan', 'id')} AS plan_id FROM good_plans),
-{_Q.latest_cte("(SELECT * FROM ids WHERE plan_id IS NOT NULL)", "cur", "countyfips, state, zipcode, year, plan_id")},
-r AS (SELECT countyfips, state, zipcode, year, plan_id, {_Q.text('plan', 'name')} AS plan_name,
-             {_Q.num('plan', 'premium')} AS premium FROM cur),
+WITH {Q.RESPONSES_CTE}, {Q.GOOD_PLANS_CTE},
+ids AS (SELECT *, {Q.text('plan', 'id')} AS plan_id FROM good_plans),
+{Q.latest_cte("(SELECT * FROM ids WHERE plan_id IS NOT NULL)", "cur", "countyfips, state, zipcode, year, plan_id")},
+r AS (SELECT countyfips, state, zipcode, year, plan_id, {Q.text('plan', 'name')} AS plan_name,
+             {Q.num('plan', 'premium')} AS premium FROM cur),
 k AS (SELECT *, CAST(row_number() OVER (PARTITION BY countyfips, state, zipcode, year
                                         ORDER BY premium ASC NULLS LAST, plan_id) AS INTEGER) AS rank FROM r)
 SELECT countyfips, state, zipcode, year, rank, plan_id, plan_name, premium FROM k WHERE rank <= 25
@@ -340,9 +336,9 @@ PREMIUM_OUTLIERS_SQL = f"""
 WITH {_OFFERS},
 o AS (SELECT * FROM offers WHERE premium IS NOT NULL),
 m AS (SELECT state, year, metal_level, median(premium) AS m FROM o GROUP BY ALL),
-d AS (SELECT o.*, m.m, abs(o.premium - m.m) AS dev FROM o JOIN m ON {_Q.on('o', 'm', ['state', 'year', 'metal_level'])}),
+d AS (SELECT o.*, m.m, abs(o.premium - m.m) AS dev FROM o JOIN m ON {Q.on('o', 'm', ['state', 'year', 'metal_level'])}),
 mad AS (SELECT state, year, metal_level, median(dev) AS mad FROM d GROUP BY ALL),
-s AS (SELECT d.*, 0.6745 * (d.premium - d.m) / mad.mad AS score FROM d JOIN mad ON {_Q.on('d', 'mad', ['state', 'year', 'metal_level'])}
+s AS (SELECT d.*, 0.6745 * (d.premium - d.m) / mad.mad AS score FROM d JOIN mad ON {Q.on('d', 'mad', ['state', 'year', 'metal_level'])}
       WHERE mad.mad > 0)
 SELECT countyfips, state, year, metal_level, plan_id, premium, m AS median_premium, score FROM s WHERE abs(score) > 3.5
 """
@@ -380,8 +376,8 @@ FROM o a JOIN o b ON a.countyfips = b.countyfips AND a.plan_id = b.plan_id AND b
 """
 
 PLAN_CHURN_BY_COUNTY_SQL = f"""
-WITH {_Q.RESPONSES_CTE}, {_Q.GOOD_PLANS_CTE},
-s AS (SELECT DISTINCT countyfips, year, {_Q.text('plan', 'id')} AS plan_id FROM good_plans WHERE {_Q.text('plan', 'id')} IS NOT NULL),
+WITH {Q.RESPONSES_CTE}, {Q.GOOD_PLANS_CTE},
+s AS (SELECT DISTINCT countyfips, year, {Q.text('plan', 'id')} AS plan_id FROM good_plans WHERE {Q.text('plan', 'id')} IS NOT NULL),
 cy AS (SELECT DISTINCT countyfips, year FROM s)
 SELECT cy.countyfips, cy.year,
        (SELECT count(*) FROM s WHERE s.countyfips = cy.countyfips AND s.year = cy.year) AS n_plans,
@@ -395,9 +391,9 @@ FROM cy WHERE EXISTS (SELECT 1 FROM s p WHERE p.countyfips = cy.countyfips AND p
 """
 
 PLAN_OFFER_HISTORY_SQL = f"""
-WITH {_Q.RESPONSES_CTE}, {_Q.GOOD_PLANS_CTE},
-v AS (SELECT countyfips, state, zipcode, year, {_Q.text('plan', 'id')} AS plan_id, {_Q.num('plan', 'premium')} AS premium,
-             fetched_at, response_id, position FROM good_plans WHERE {_Q.text('plan', 'id')} IS NOT NULL),
+WITH {Q.RESPONSES_CTE}, {Q.GOOD_PLANS_CTE},
+v AS (SELECT countyfips, state, zipcode, year, {Q.text('plan', 'id')} AS plan_id, {Q.num('plan', 'premium')} AS premium,
+             fetched_at, response_id, position FROM good_plans WHERE {Q.text('plan', 'id')} IS NOT NULL),
 f AS (SELECT *, CASE WHEN lag(response_id) OVER w IS NULL OR lag(premium) OVER w IS DISTINCT FROM premium THEN 1 ELSE 0 END AS st
       FROM v WINDOW w AS (PARTITION BY countyfips, state, zipcode, year, plan_id ORDER BY fetched_at, response_id, position)),
 p AS (SELECT *, sum(st) OVER (PARTITION BY countyfips, state, zipcode, year, plan_id
@@ -413,8 +409,8 @@ FROM g
 """
 
 PREMIUM_CORRECTIONS_SQL = f"""
-WITH {_Q.RESPONSES_CTE}, {_Q.GOOD_PLANS_CTE},
-v AS (SELECT countyfips, year, {_Q.text('plan', 'id')} AS plan_id, {_Q.num('plan', 'premium')} AS premium,
+WITH {Q.RESPONSES_CTE}, {Q.GOOD_PLANS_CTE},
+v AS (SELECT countyfips, year, {Q.text('plan', 'id')} AS plan_id, {Q.num('plan', 'premium')} AS premium,
              fetched_at, response_id, position FROM good_plans),
 l AS (SELECT *, lag(premium) OVER w AS old_premium, lag(fetched_at) OVER w AS last_old_at
       FROM v WHERE plan_id IS NOT NULL AND premium IS NOT NULL
@@ -425,34 +421,34 @@ FROM l WHERE old_premium <> premium
 """
 
 ISSUER_MARKET_SHARE_SQL = f"""
-WITH {_Q.RESPONSES_CTE}, {_Q.GOOD_PLANS_CTE},
-r AS (SELECT state, year, countyfips, {_Q.text('plan', 'id')} AS plan_id,
-             {_Q.text("json_extract(plan, '$.issuer')", 'id')} AS issuer_id,
-             {_Q.text("json_extract(plan, '$.issuer')", 'name')} AS issuer_name FROM good_plans),
+WITH {Q.RESPONSES_CTE}, {Q.GOOD_PLANS_CTE},
+r AS (SELECT state, year, countyfips, {Q.text('plan', 'id')} AS plan_id,
+             {Q.text("json_extract(plan, '$.issuer')", 'id')} AS issuer_id,
+             {Q.text("json_extract(plan, '$.issuer')", 'name')} AS issuer_name FROM good_plans),
 per AS (SELECT state, year, issuer_id, count(DISTINCT plan_id) AS n_plans, count(DISTINCT countyfips) AS n_counties FROM r GROUP BY ALL),
 nm AS (SELECT state, year, issuer_id, arg_min(issuer_name, (-n, issuer_name)) AS issuer_name FROM (
          SELECT state, year, issuer_id, issuer_name, count(*) AS n FROM r WHERE issuer_name IS NOT NULL GROUP BY ALL) GROUP BY ALL),
 tot AS (SELECT state, year, count(DISTINCT plan_id) AS n_state FROM r GROUP BY ALL)
 SELECT per.state, per.year, per.issuer_id, nm.issuer_name, n_plans, n_counties, n_plans / n_state AS share
-FROM per LEFT JOIN nm ON {_Q.on('per', 'nm', ['state', 'year', 'issuer_id'])}
+FROM per LEFT JOIN nm ON {Q.on('per', 'nm', ['state', 'year', 'issuer_id'])}
          JOIN tot ON per.state = tot.state AND per.year = tot.year
 """
 
-_LATEST = f"""{_Q.RESPONSES_CTE}, {_Q.GOOD_PLANS_CTE},
-ids AS (SELECT *, {_Q.text('plan', 'id')} AS plan_id FROM good_plans),
-{_Q.latest_cte("(SELECT * FROM ids WHERE plan_id IS NOT NULL)", "lp", "year, plan_id")}"""
+_LATEST = f"""{Q.RESPONSES_CTE}, {Q.GOOD_PLANS_CTE},
+ids AS (SELECT *, {Q.text('plan', 'id')} AS plan_id FROM good_plans),
+{Q.latest_cte("(SELECT * FROM ids WHERE plan_id IS NOT NULL)", "lp", "year, plan_id")}"""
 
 
 def _max_amount_sql(arr_key: str, extra: str = "") -> str:
     return (f"list_max(list_transform(list_filter(json_extract(plan, '$.{arr_key}[*]'), lambda d: "
-            f"{_Q.text('d', 'network_tier')} = '{IN_NETWORK}' AND {_Q.text('d', 'family_cost')} = '{INDIVIDUAL}' {extra}), "
-            f"lambda d: {_Q.num('d', 'amount')}))")
+            f"{Q.text('d', 'network_tier')} = '{IN_NETWORK}' AND {Q.text('d', 'family_cost')} = '{INDIVIDUAL}' {extra}), "
+            f"lambda d: {Q.num('d', 'amount')}))")
 
 
 DEDUCTIBLE_SUMMARY_SQL = f"""
 WITH {_LATEST},
-d AS (SELECT state, year, plan_id, {_Q.text('plan', 'metal_level')} AS metal_level,
-             {_max_amount_sql('deductibles', f"AND {_Q.text('d', 'type')} IN ('{COMBINED_DEDUCTIBLE}', '{MEDICAL_DEDUCTIBLE}')")} AS deductible
+d AS (SELECT state, year, plan_id, {Q.text('plan', 'metal_level')} AS metal_level,
+             {_max_amount_sql('deductibles', f"AND {Q.text('d', 'type')} IN ('{COMBINED_DEDUCTIBLE}', '{MEDICAL_DEDUCTIBLE}')")} AS deductible
       FROM lp)
 SELECT state, year, metal_level, count(*) AS n_plans, min(deductible) AS min_deductible,
        median(deductible) AS median_deductible, max(deductible) AS max_deductible
@@ -461,16 +457,16 @@ FROM d WHERE deductible IS NOT NULL GROUP BY ALL
 
 MOOP_DEDUCTIBLE_CHECK_SQL = f"""
 WITH {_LATEST},
-d AS (SELECT year, plan_id, {_Q.text('plan', 'metal_level')} AS metal_level,
+d AS (SELECT year, plan_id, {Q.text('plan', 'metal_level')} AS metal_level,
              {_max_amount_sql('deductibles')} AS deductible, {_max_amount_sql('moops')} AS moop FROM lp)
 SELECT * FROM d WHERE deductible > moop
 """
 
 
 def _pivot_col(t: str, f: str) -> str:
-    first = (f"list_filter(json_extract(plan, '$.deductibles[*]'), lambda d: {_Q.text('d', 'network_tier')} = '{IN_NETWORK}' "
-             f"AND {_Q.text('d', 'type')} = '{t}' AND {_Q.text('d', 'family_cost')} = '{f}')[1]")
-    return _Q.num(first, "amount")
+    first = (f"list_filter(json_extract(plan, '$.deductibles[*]'), lambda d: {Q.text('d', 'network_tier')} = '{IN_NETWORK}' "
+             f"AND {Q.text('d', 'type')} = '{t}' AND {Q.text('d', 'family_cost')} = '{f}')[1]")
+    return Q.num(first, "amount")
 
 
 DEDUCTIBLE_PIVOT_SQL = f"""

@@ -44,15 +44,12 @@ def plan_rows_table(responses: DataFrame) -> DataFrame:
 
 
 def plans_wide(responses: DataFrame, columns: Sequence[tuple[str, str]] = FL.PLAN_COLUMNS) -> DataFrame:
-    """One row per plan row with a column per top-level plan key (see ``PLAN_COLUMNS``)."""
-    packed = F.struct(*FL.plans_columns(F.col("p"), columns))
-    pages = page_plans(responses, lambda p: F.struct(p.alias("p")))
-    pages = pages.withColumn("plans", F.transform("plans", lambda s: F.struct(
-        F.lit(0).alias("_"), *[c for c in FL.plans_columns(s["p"], columns)])))
-    del packed
-    rows = explode_plans(pages.select(*COLLECTION, "page_offset", "plans"))
-    names = [FL.RENAMED_PLAN_KEYS.get(k, k) for k, _ in columns]
-    return rows.select(*COLLECTION, "position", *[F.col(f"plan.{n}").alias(n) for n in names])
+    """One row per plan row with a column per top-level plan key (see ``PLAN_COLUMNS``).
+
+    The typed columns are computed after the explode, in generated code.
+    """
+    rows = explode_plans(page_plans(responses).select(*COLLECTION, "page_offset", "plans"))
+    return rows.select(*COLLECTION, "position", *FL.plans_columns(F.col("plan"), columns))
 
 
 def flatten_benefits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows written so far under ``path``; None before the first batch."""
     try:
         return spark.read.parquet(path)
     except Exception as err:

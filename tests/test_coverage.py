@@ -15,6 +15,7 @@ CASES = [
     (C.benefit_coverage_rates, C.BENEFIT_COVERAGE_RATES_SQL),
     (C.out_of_network_mental_health, C.OUT_OF_NETWORK_MENTAL_HEALTH_SQL),
     (C.affordable_mental_health_plans, C.AFFORDABLE_MENTAL_HEALTH_PLANS_SQL),
+    (C.mental_health_cost_by_issuer, C.MENTAL_HEALTH_COST_BY_ISSUER_SQL),
 ]
 
 
