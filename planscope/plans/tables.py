@@ -43,12 +43,38 @@ def plan_rows_table(responses: DataFrame) -> DataFrame:
     return explode_plans(page_plans(responses).drop("attempt", "response_id", "fetched_at"))
 
 
-def plans_wide(responses: DataFrame, columns: Sequence[tuple[str, str]] = FL.PLAN_COLUMNS) -> DataFrame:
-    """One row per plan row with a column per top-level plan key (see ``PLAN_COLUMNS``).
-
-    The typed columns are computed after the explode, in generated code.
+def plan_key_columns(rows: DataFrame) -> list[tuple[str, str]]:
+    """Column spec for every top-level key seen in any plan of ``rows`` (``plan`` VARIANT).
+
+    Keys the service is known to return keep their position and type; any
+    other key is appended in name order, typed double when every non-null
+    value is a number, boolean when every one is a boolean, else string
+    (objects and arrays as JSON text). The result is a small aggregate: one
+    row per distinct key.
+    """
+    entries = rows.select(F.explode(F.try_variant_get(F.col("plan"), "$", "map<string,variant>")).alias("key", "v"))
+    found = entries.where(~F.col("key").isin(*[k for k, _ in FL.PLAN_COLUMNS])).groupBy("key").agg(
+        F.collect_set(F.when(~F.is_variant_null("v"), J.json_type(F.col("v")))).alias("types"))
+    known = dict(FL.PLAN_COLUMNS)
+    seen = {r.key for r in entries.select("key").where(F.col("key").isin(*known)).distinct().collect()}
+    extras = {r.key: set(r.types) for r in found.collect()}
+    spec = [(k, t) for k, t in FL.PLAN_COLUMNS if k in seen]
+    for k in sorted(extras):
+        t = extras[k]
+        spec.append((k, "double" if t == {"number"} else "boolean" if t == {"boolean"} else "string"))
+    return spec
+
+
+def plans_wide(responses: DataFrame, columns: Sequence[tuple[str, str]] | None = FL.PLAN_COLUMNS) -> DataFrame:
+    """One row per plan row with a column per top-level plan key.
+
+    ``columns`` fixes the keys and types (default: the service's keys); pass
+    None to discover them from the plans first (one extra pass). The typed
+    columns are computed after the explode, in generated code.
     """
     rows = explode_plans(page_plans(responses).select(*COLLECTION, "page_offset", "plans"))
+    if columns is None:
+        columns = plan_key_columns(rows)
     return rows.select(*COLLECTION, "position", *FL.plans_columns(F.col("plan"), columns))
 
 
@@ -63,8 +89,8 @@ def flatten_deductibles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plans_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per plan received, one column per top-level plan key."""
-    return plans_wide(plan_responses(spark, data_dir))
+    """One row per plan received, one column per top-level plan key seen in any plan."""
+    return plans_wide(plan_responses(spark, data_dir), columns=None)
 
 
 def drop_plan_columns(spark: SparkSession, data_dir: str,
