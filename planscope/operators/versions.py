@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planscope.operators.responses import PAGE, explode_plans, good_responses, plans_of, version_order
+from planscope.operators.responses import PAGE, explode_plans, good_responses, null_safe_join, plans_of, version_order
 
 Payload = Callable[[Column], Column]
 
@@ -60,17 +60,19 @@ def latest_offers(responses: DataFrame, payload: Payload, carry: Sequence[str] =
     return latest(good_plan_rows(responses, payload), ["countyfips", "year", "plan_id"], carry)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, block: float = 1.0) -> DataFrame:
     """Exact median of ``value`` per ``keys`` (mean of the two middle values when even).
 
-    Values are first counted per distinct value, so the sort per group runs
-    over distinct values with their multiplicity rather than raw rows.
+    Values are first counted per distinct value; cumulative counts over the
+    distinct values are then taken per block of ``block`` value units and
+    carried between blocks, so one huge group is not sorted in one task.
     """
+    from planscope.operators.ordered import rank_and_running_sum
     keys = list(keys)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*keys).orderBy("__v")
-    ranked = (counts.withColumn("__cum", F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("__n", F.sum("__c").over(Window.partitionBy(*keys))))
+    ranked = rank_and_running_sum(counts, keys, "__v", "__c", "__rank", "__cum", block=block)
+    totals = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"))
+    ranked = null_safe_join(ranked, totals, keys, "inner")
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.floor(F.col("__n") / 2) + 1
     start = F.col("__cum") - F.col("__c")

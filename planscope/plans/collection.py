@@ -74,16 +74,17 @@ def split_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chosen page: its number in the collection, plans, running count and total."""
+    """Per chosen page: its number in the collection, plans, running count and total.
+
+    Numbers and running counts are computed per block of offsets and carried
+    between blocks, so even a huge collection is spread over many tasks.
+    """
+    from planscope.operators.ordered import rank_and_running_sum
     pages = P.page_states(P.response_facts(plan_responses(spark, data_dir))).where("has_good")
-    w = Window.partitionBy(*COLLECTION).orderBy("page_offset")
-    return pages.select(
-        *COLLECTION, "page_offset",
-        F.row_number().over(w).alias("page_number"),
-        F.col("n_plans").cast("int").alias("n_plans"),
-        F.sum("n_plans").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias("running_plans"),
-        F.col("total").cast("long").alias("total"),
-    )
+    ranked = rank_and_running_sum(pages, COLLECTION, "page_offset", "n_plans", "page_number", "running_plans")
+    return ranked.select(
+        *COLLECTION, "page_offset", "page_number", F.col("n_plans").cast("int").alias("n_plans"),
+        F.col("running_plans").cast("long").alias("running_plans"), F.col("total").cast("long").alias("total"))
 
 
 def _collection_summary(responses: DataFrame) -> DataFrame:
@@ -142,13 +143,18 @@ def duplicate_plans_in_collection(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def sort_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan rows whose premium is below the previous numeric premium of their collection."""
+    """Plan rows whose premium is below the previous numeric premium of their collection.
+
+    The previous premium is found per block of positions and carried between
+    blocks, so a huge collection does not land in one task.
+    """
+    from planscope.operators.ordered import previous_value
     rows = _page_plan_rows(spark, data_dir, lambda p: F.struct(
         J.text(p, "id").alias("plan_id"), J.num(p, "premium").alias("premium")))
     rows = rows.select(*COLLECTION, "position", "plan.plan_id", "plan.premium").where(F.col("premium").isNotNull())
-    prev = F.lag("premium").over(Window.partitionBy(*COLLECTION).orderBy("position"))
-    return (rows.withColumn("previous_premium", prev)
-            .where(F.col("premium") < F.col("previous_premium")))
+    with_prev = previous_value(rows, COLLECTION, "position", "premium", "previous_premium")
+    return with_prev.where(F.col("premium") < F.col("previous_premium")).select(
+        *COLLECTION, "position", "plan_id", "premium", "previous_premium")
 
 
 def late_landings(spark: SparkSession, data_dir: str, max_delay_s: float = 3600.0) -> DataFrame:

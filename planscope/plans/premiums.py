@@ -84,14 +84,19 @@ def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def second_lowest_silver_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark premium per county and year: the second-lowest distinct silver premium."""
+    """Benchmark premium per county and year: the second-lowest distinct silver premium.
+
+    Built from aggregates only (lowest, then lowest above it), so a county
+    with very many offers is combined map-side instead of sorted in one task.
+    """
     o = _offers(spark, data_dir).where((F.col("metal_level") == SILVER) & F.col("premium").isNotNull())
-    w = Window.partitionBy("countyfips", "year").orderBy("premium")
-    r = o.withColumn("dr", F.dense_rank().over(w))
-    return r.groupBy("countyfips", "year").agg(
-        F.count(F.lit(1)).cast("int").alias("n_silver"), F.min("premium").alias("lowest_premium"),
-        F.min(F.when(F.col("dr") == 2, F.col("premium"))).alias("benchmark_premium"),
-        F.min(F.when(F.col("dr") == 2, F.col("plan_id"))).alias("benchmark_plan_id"))
+    keys = ["countyfips", "year"]
+    low = o.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n_silver"), F.min("premium").alias("lowest_premium"))
+    above = o.join(low, keys).where(F.col("premium") > F.col("lowest_premium"))
+    bench = above.groupBy(*keys).agg(F.min_by(F.struct("premium", "plan_id"), F.struct("premium", "plan_id")).alias("b"))
+    return low.join(bench, keys, "left").select(*keys, "n_silver", "lowest_premium",
+                                                F.col("b.premium").alias("benchmark_premium"),
+                                                F.col("b.plan_id").alias("benchmark_plan_id"))
 
 
 def cheapest_plans_per_county(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -103,14 +108,21 @@ def cheapest_plans_per_county(spark: SparkSession, data_dir: str, k: int = 3) ->
 
 
 def premium_rank_within_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense premium rank of every offer within its county, year and metal level."""
+    """Dense premium rank of every offer within its county, year and metal level.
+
+    The dense rank is the rank of the offer's premium among the group's
+    distinct premiums, counted per block of premium values and carried
+    between blocks; group sizes and minimums are plain aggregates.
+    """
+    from planscope.operators.ordered import rank_and_running_sum
     o = _offers(spark, data_dir).where(F.col("premium").isNotNull())
-    part = Window.partitionBy("countyfips", "year", "metal_level")
-    return o.select(
-        "countyfips", "year", "plan_id", "metal_level", "premium",
-        F.dense_rank().over(part.orderBy("premium")).alias("dense_rank"),
-        F.count(F.lit(1)).over(part).cast("int").alias("n_in_group"),
-        (F.col("premium") / F.min("premium").over(part)).alias("pct_of_min"))
+    keys = ["countyfips", "year", "metal_level"]
+    values = o.groupBy(*keys, "premium").agg(F.count(F.lit(1)).alias("__c"))
+    ranks = rank_and_running_sum(values, keys, "premium", "__c", "dense_rank", "__cum").drop("__c", "__cum")
+    groups = o.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n_in_group"), F.min("premium").alias("__min"))
+    out = null_safe_join(null_safe_join(o, ranks, [*keys, "premium"], "inner"), groups, keys, "inner")
+    return out.select("countyfips", "year", "plan_id", "metal_level", "premium", "dense_rank", "n_in_group",
+                      (F.col("premium") / F.col("__min")).alias("pct_of_min"))
 
 
 def year_over_year_premium_change(spark: SparkSession, data_dir: str) -> DataFrame:
