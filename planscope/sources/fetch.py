@@ -87,15 +87,18 @@ def page_through(send, run_id: int, place: dict, year: int, page_size: int, max_
         offset += n
 
 
-def fetch_pages(requests: DataFrame, transport: Transport, run_id: int, page_size: int = PAGE_SIZE,
+def fetch_pages(requests: DataFrame, transport: Transport, run_id: int | None = None, page_size: int = PAGE_SIZE,
                 max_attempts: int = 3, partitions: int | None = None, backoff_s: float = 0.5) -> DataFrame:
-    """Landed responses for every place in ``requests`` (place columns), one run.
+    """Landed responses for every place in ``requests`` (place columns).
 
-    ``partitions`` caps the number of places fetched at once.
+    Optional request columns override the arguments per place: ``run_id``,
+    ``page_size`` and ``start_offset`` (to resume a place). ``partitions``
+    caps the number of places fetched at once.
     """
     cols = ["countyfips", "state", "zipcode", "year"]
-    if "start_offset" in requests.columns:
-        cols.append("start_offset")
+    cols += [c for c in ("run_id", "page_size", "start_offset") if c in requests.columns]
+    if run_id is None and "run_id" not in requests.columns:
+        raise ValueError("give run_id or a run_id column")
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     places = requests.select(*cols).repartition(n, *PLACE)
 
@@ -106,7 +109,9 @@ def fetch_pages(requests: DataFrame, transport: Transport, run_id: int, page_siz
             for row in pdf.to_dict("records"):
                 place = {k: (None if pd.isna(row[k]) else row[k]) for k in ("countyfips", "state", "zipcode")}
                 start = int(row.get("start_offset") or 0)
-                out.extend(page_through(send, run_id, place, row["year"], page_size, max_attempts, backoff_s, start))
+                rid = int(row["run_id"]) if "run_id" in row else run_id
+                size = int(row["page_size"]) if "page_size" in row else page_size
+                out.extend(page_through(send, rid, place, row["year"], size, max_attempts, backoff_s, start))
             if out:
                 yield pd.DataFrame(out)
 

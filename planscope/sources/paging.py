@@ -117,3 +117,35 @@ SELECT {Q.COLL}, next_offset, pages_done FROM last WHERE NOT last_ok"""
 
 
 FETCH_PLAN_PAGES_SQL, RESUME_STOPPED_RUNS_SQL = _sql()
+
+
+def resume_requests(spark: SparkSession, responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Places to fetch again for stopped runs, with the run's page size and the resume offset."""
+    checkpoint_dir(spark)
+    stopped = runs.where(F.col("finished_at").isNull()).select("run_id", "page_size")
+    outcomes = page_outcomes(responses).checkpoint()
+    starts = responses.select(*COLLECTION).distinct().join(stopped.select("run_id"), "run_id", "left_semi")
+    points = resume_points(walk_pages(spark, starts, outcomes))
+    return points.join(stopped, "run_id").withColumnRenamed("next_offset", "start_offset")
+
+
+def resume_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, transport, landing_path: str,
+                runs_path: str, partitions: int | None = None) -> DataFrame:
+    """Fetch the unfinished places of stopped runs from where they stopped, land the pages, and
+    write the runs table with ``finished_at`` set for runs that have no place left.
+
+    Pages already landed are not requested again: each place restarts at its
+    first offset without a good response. Returns the updated runs table.
+    """
+    from datetime import datetime, timezone
+
+    from planscope.sources.fetch import fetch_pages, land
+    land(fetch_pages(resume_requests(spark, responses, runs), transport, partitions=partitions), landing_path)
+    landed = spark.read.parquet(landing_path).select(*responses.columns)
+    left = resume_requests(spark, responses.unionByName(landed), runs).select("run_id").distinct()
+    now = datetime.now(timezone.utc)
+    done = runs.join(left.withColumn("__left", F.lit(True)), "run_id", "left")
+    updated = done.withColumn("finished_at", F.when(F.col("finished_at").isNull() & F.col("__left").isNull(),
+                                                    F.lit(now)).otherwise(F.col("finished_at"))).drop("__left")
+    updated.write.mode("overwrite").parquet(runs_path)
+    return spark.read.parquet(runs_path)

@@ -38,3 +38,27 @@ def test_landed_pages_are_read_back_without_fetching_again(spark, scratch_dir):
     land(fetch_pages(places, replay, run_id=1, partitions=1), f"{scratch_dir}/landed")
     back = spark.read.parquet(f"{scratch_dir}/landed")
     assert back.count() == 1 and back.where("status = 200").count() == 1
+
+
+def test_stopped_runs_resume_where_they_stopped(spark, scratch_dir):
+    from datetime import datetime
+    from planscope.sources.paging import resume_runs
+    ok = lambda n, start, total: (200, json.dumps({"plans": _plans(n, start), "total": total}))
+    # Made-up landed history: run 1 stopped after a failed second page of county 00001.
+    landed_rows = [
+        (1, 1, "00001", "S1", "00100", 2025, 0, 25, 1, 200, ok(25, 0, 60)[1], datetime(2025, 1, 1), datetime(2025, 1, 1)),
+        (2, 1, "00001", "S1", "00100", 2025, 25, 25, 1, 503, None, datetime(2025, 1, 1, 0, 1), datetime(2025, 1, 1, 0, 1)),
+        (3, 2, "00002", "S1", "00100", 2025, 0, 25, 1, 200, ok(5, 0, 5)[1], datetime(2025, 1, 2), datetime(2025, 1, 2)),
+    ]
+    from planscope.sources.fetch import LANDED_SCHEMA
+    responses = spark.createDataFrame(landed_rows, LANDED_SCHEMA)
+    runs = spark.createDataFrame(
+        [(1, 2025, "Individual", 25, "premium", "asc", datetime(2025, 1, 1), None),
+         (2, 2025, "Individual", 25, "premium", "asc", datetime(2025, 1, 2), datetime(2025, 1, 2, 1))],
+        "run_id bigint, year int, market string, page_size int, sort_by string, sort_order string, "
+        "started_at timestamp, finished_at timestamp")
+    service = ReplayTransport({("00001", 25): [ok(25, 25, 60)], ("00001", 50): [ok(10, 50, 60)]})
+    out = resume_runs(spark, responses, runs, service, f"{scratch_dir}/landed", f"{scratch_dir}/runs", partitions=1)
+    fetched = sorted((r.countyfips, r.page_offset) for r in spark.read.parquet(f"{scratch_dir}/landed").collect())
+    assert fetched == [("00001", 25), ("00001", 50)]
+    assert {r.run_id: r.finished_at is not None for r in out.collect()} == {1: True, 2: True}
