@@ -1,6 +1,6 @@
 """DuckDB SQL that restates the response rules, used to check the jobs.
 
-These strings are test oracles: each job module builds its reference query
+These strings are test oracles: each job module builds its checking query
 from them, and the test suite runs that query in DuckDB over the same
 Parquet tables (registered as views under their table names) and compares
 the rows with the Spark job. DuckDB reads the raw JSON text itself and never

@@ -1,4 +1,4 @@
-"""Shared test helpers: compare Spark results with DuckDB reference SQL."""
+"""Shared test helpers: compare Spark results with DuckDB restatements in SQL."""
 from __future__ import annotations
 
 import math
