@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +70,13 @@ def plans_wide(responses: DataFrame, columns: Sequence[tuple[str, str]] | None =
     """One row per plan row with a column per top-level plan key.
 
     ``columns`` fixes the keys and types (default: the service's keys); pass
-    None to discover them from the plans first (one extra pass). The typed
+    None to discover them from the plans first: the chosen plan rows are kept
+    (memory, then disk) so discovery and output parse the bodies once. The typed
     columns are computed after the explode, in generated code.
     """
     rows = explode_plans(page_plans(responses).select(*COLLECTION, "page_offset", "plans"))
     if columns is None:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         columns = plan_key_columns(rows)
     return rows.select(*COLLECTION, "position", *FL.plans_columns(F.col("plan"), columns))
 
