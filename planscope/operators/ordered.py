@@ -48,3 +48,21 @@ def previous_value(df: DataFrame, part: Sequence[str], order: str, value: str, o
     out = null_safe_join(local, prev_block, [*part, "__b"], "inner")
     return (out.withColumn(out_col, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
             .drop("__b", "__first", "__lag", "__carry"))
+
+
+def previous_by(df: DataFrame, part: Sequence[str], order: Sequence[str], value: Column, out_col: str,
+                block: Column) -> DataFrame:
+    """Like :func:`previous_value` for a composite ``order`` and a given ``block`` column.
+
+    ``block`` must not decrease along ``order`` (for example the day of a
+    timestamp that leads the order).
+    """
+    part, order = list(part), list(order)
+    d = df.withColumn("__b", block).withColumn("__val", value)
+    w = Window.partitionBy(*part, "__b").orderBy(*order)
+    local = d.withColumn("__first", F.row_number().over(w) == 1).withColumn("__lag", F.lag("__val").over(w))
+    last = d.groupBy(*part, "__b").agg(F.max_by("__val", F.struct(*order)).alias("__last"))
+    prev_block = last.select(*part, "__b", F.lag("__last").over(Window.partitionBy(*part).orderBy("__b")).alias("__carry"))
+    out = null_safe_join(local, prev_block, [*part, "__b"], "inner")
+    return (out.withColumn(out_col, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
+            .drop("__b", "__val", "__first", "__lag", "__carry"))

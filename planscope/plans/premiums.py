@@ -213,18 +213,24 @@ class HistoryStore:
 
 
 def premium_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive versions of a county offer within a plan year whose premium changed."""
+    """Consecutive versions of a county offer within a plan year whose premium changed.
+
+    The previous version is found per fetch day and carried between days, so
+    an offer fetched very often is not ordered in one task.
+    """
+    from planscope.operators.ordered import previous_by
     rows = good_plan_rows(plan_responses(spark, data_dir), lambda p: F.struct(
         J.text(p, "id").alias("plan_id"), J.num(p, "premium").alias("premium")))
     v = rows.select("countyfips", "year", "plan.plan_id", "plan.premium", "fetched_at", "response_id", "position").where(
         F.col("plan_id").isNotNull() & F.col("premium").isNotNull())
-    w = Window.partitionBy("countyfips", "year", "plan_id").orderBy("fetched_at", "response_id", "position")
-    v = v.withColumn("old_premium", F.lag("premium").over(w)).withColumn("last_old_at", F.lag("fetched_at").over(w))
-    c = v.where(F.col("old_premium") != F.col("premium"))
-    return c.select("countyfips", "year", "plan_id", F.col("fetched_at").alias("first_new_at"), "old_premium",
-                    F.col("premium").alias("new_premium"),
-                    ((F.col("premium") - F.col("old_premium")) / F.col("old_premium") * 100).alias("change_pct"),
-                    "last_old_at")
+    day = F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000))
+    v = previous_by(v, ["countyfips", "year", "plan_id"], ["fetched_at", "response_id", "position"],
+                    F.struct("premium", "fetched_at"), "prev", day)
+    c = v.where(F.col("prev.premium") != F.col("premium"))
+    return c.select("countyfips", "year", "plan_id", F.col("fetched_at").alias("first_new_at"),
+                    F.col("prev.premium").alias("old_premium"), F.col("premium").alias("new_premium"),
+                    ((F.col("premium") - F.col("prev.premium")) / F.col("prev.premium") * 100).alias("change_pct"),
+                    F.col("prev.fetched_at").alias("last_old_at"))
 
 
 def issuer_market_share(spark: SparkSession, data_dir: str) -> DataFrame:

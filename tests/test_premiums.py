@@ -27,3 +27,10 @@ CASES = [
 def test_matches_sql(spark, sf, job, sql):
     d = sf_dir(sf)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_corrections_match_sql_on_larger_tables(spark):
+    d = sf_dir("sf0.1")
+    got = P.premium_corrections(spark, d)
+    assert got.count() > 0
+    assert_same(got, duck(d), P.PREMIUM_CORRECTIONS_SQL)
