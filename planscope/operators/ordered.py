@@ -66,3 +66,17 @@ def previous_by(df: DataFrame, part: Sequence[str], order: Sequence[str], value:
     out = null_safe_join(local, prev_block, [*part, "__b"], "inner")
     return (out.withColumn(out_col, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
             .drop("__b", "__val", "__first", "__lag", "__carry"))
+
+
+def running_sum_by(df: DataFrame, part: Sequence[str], order: Sequence[str], value: Column, out_col: str,
+                   block: Column) -> DataFrame:
+    """Running sum of ``value`` along a composite ``order``, per block and carried between blocks."""
+    part, order = list(part), list(order)
+    d = df.withColumn("__b", block).withColumn("__val", value)
+    w = Window.partitionBy(*part, "__b").orderBy(*order)
+    local = d.withColumn("__s", F.sum("__val").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    stats = d.groupBy(*part, "__b").agg(F.sum("__val").alias("__t"))
+    before = Window.partitionBy(*part).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = stats.select(*part, "__b", F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__p"))
+    out = null_safe_join(local, prefix, [*part, "__b"], "inner")
+    return out.withColumn(out_col, F.col("__p") + F.col("__s")).drop("__b", "__val", "__s", "__p")

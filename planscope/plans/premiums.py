@@ -165,17 +165,20 @@ def offer_periods(versions: DataFrame) -> DataFrame:
     """Periods of unchanged premium per offer from its versions (copies are skipped).
 
     A period starts at the first version and at each version whose premium
-    differs from the previous one (null equals null).
+    differs from the previous one (null equals null). Previous versions and
+    period numbers are found per fetch day and carried between days.
     """
-    w = Window.partitionBy(*OFFER).orderBy("fetched_at", "response_id", "position")
-    prev = F.struct(F.lag("response_id").over(w), F.lag("position").over(w))
-    v = versions.withColumn("__copy", prev == F.struct(F.col("response_id"), F.col("position")))
-    v = v.where(~F.coalesce("__copy", F.lit(False)))
-    changed = ~F.lag("premium").over(w).eqNullSafe(F.col("premium")) | F.lag("response_id").over(w).isNull()
-    v = v.withColumn("__start", changed.cast("int")).withColumn("__period", F.sum("__start").over(w))
+    from planscope.operators.ordered import previous_by, running_sum_by
+    order = ["fetched_at", "response_id", "position"]
+    day = F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000))
+    v = previous_by(versions, OFFER, order, F.struct("response_id", "position", "premium"), "__prev", day)
+    copy = (F.col("__prev.response_id") == F.col("response_id")) & (F.col("__prev.position") == F.col("position"))
+    v = v.where(~F.coalesce(copy, F.lit(False)))
+    start = F.col("__prev").isNull() | ~F.col("__prev.premium").eqNullSafe(F.col("premium"))
+    v = running_sum_by(v, OFFER, order, start.cast("int"), "__period", day)
     periods = v.groupBy(*OFFER, "__period").agg(
         F.min("fetched_at").alias("valid_from"),
-        F.min_by("premium", F.struct("fetched_at", "response_id", "position")).alias("premium"),
+        F.min_by("premium", F.struct(*order)).alias("premium"),
         F.count(F.lit(1)).cast("int").alias("n_versions"))
     pw = Window.partitionBy(*OFFER).orderBy("__period")
     out = periods.withColumn("valid_to", F.lead("valid_from").over(pw))

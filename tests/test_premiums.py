@@ -34,3 +34,8 @@ def test_corrections_match_sql_on_larger_tables(spark):
     got = P.premium_corrections(spark, d)
     assert got.count() > 0
     assert_same(got, duck(d), P.PREMIUM_CORRECTIONS_SQL)
+
+
+def test_offer_history_matches_sql_on_larger_tables(spark):
+    d = sf_dir("sf0.1")
+    assert_same(P.plan_offer_history(spark, d), duck(d), P.PLAN_OFFER_HISTORY_SQL)
