@@ -52,8 +52,8 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` of text; a longer text gets a batch of its own."""
+def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``max_bytes`` of text; a longer text gets a batch of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -61,7 +61,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 2
         total, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < len(total):
             before = total[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(total, before + max_bytes, side="right")))
+            stop = max(start + 1, min(start + max_rows, int(np.searchsorted(total, before + max_bytes, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
