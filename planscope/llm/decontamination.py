@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planscope.llm.hash_filter import hash_filter, passes
 from planscope.llm.text_arrays import PUNCTUATION, mix, shingles, slices, utf8, words
 from planscope.session import checkpoint_dir
 from planscope.sources.tables import read_table
@@ -24,7 +25,6 @@ day days week weeks month months year years dollar dollars cent cents euro euros
 
 NUMBER, NAME, UNIT = 1, 2, 3
 _PLACEHOLDER = mix(np.arange(4, dtype=np.uint64) + np.uint64(101))
-_FILTER_BITS = 24
 
 
 def _hashes(terms: list[str]) -> np.ndarray:
@@ -86,8 +86,7 @@ def _windows(table: DataFrame, sizes: list[int], known: np.ndarray | None) -> Da
                 plain = np.concatenate([[0], np.cumsum(slots == 0)])
                 use = 2 * (plain[at + size] - plain[at]) > size
                 if shared.value is not None:
-                    bit = window >> np.uint64(64 - _FILTER_BITS)
-                    use &= (shared.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    use &= passes(shared.value, window)
                 at, window = at[use], window[use]
                 filled = slots.view(np.int64)[at[:, None] + np.arange(size)]
                 heads = np.searchsorted(found.doc, found.doc[at])
@@ -116,11 +115,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = 5, min_shar
     spark = docs.sparkSession
     checkpoint_dir(spark)
     wanted = _windows(items.select(F.col(item_id).alias("id"), "text"), list(range(1, window + 1)), None).distinct().checkpoint()
-    bit = F.shiftrightunsigned("window", 64 - _FILTER_BITS)
-    filled = wanted.groupBy(F.shiftright(bit, 3).cast("int").alias("at")).agg(F.bit_or(F.pow(F.lit(2.0), bit % 8).cast("int")).alias("bits"))
-    known = np.zeros(1 << (_FILTER_BITS - 3), dtype=np.uint8)
-    table = filled.toArrow()
-    known[table.column("at").to_numpy()] = table.column("bits").to_numpy()
+    known = hash_filter(wanted, "window")
     sizes = sorted({r.size for r in wanted.select(F.size("slots").alias("size")).distinct().collect()}) or [window]
 
     seen = _windows(docs.select(F.col(doc_id).alias("id"), "text"), sizes, known)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planscope.llm.hash_filter import hash_filter, passes
 from planscope.llm.text_arrays import mix, shingles, slices, utf8, words
 from planscope.operators.graph import connected
 from planscope.session import checkpoint_dir, shared_folder
@@ -106,8 +107,21 @@ def _profiles(rows: DataFrame, k: int, percent: int, frequencies: np.ndarray) ->
     return rows.mapInArrow(profile, f"id {rows.schema['id'].dataType.simpleString()}, node long, n int, match int, prefix array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar."""
+def _similar(pairs: DataFrame, rows: DataFrame, k: int, percent: int, folder: str) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar. Only sets of nodes in a pair leave the scan of the texts."""
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = rows.sparkSession.read.parquet(f"{folder}/pairs")
+    known = rows.sparkSession.sparkContext.broadcast(hash_filter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node"))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = [v for v in _sets(batch.column("text"), k) if len(v)]
+            keys = np.array([_set_key(v) for v in found], np.int64)
+            use = np.flatnonzero(passes(known.value, keys))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[use]), pa.array([found[i].tobytes() for i in use], pa.binary())], names=["node", "values"])
+
+    rows.select("text").mapInArrow(collect, "node long, values binary").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
+    sets = rows.sparkSession.read.parquet(f"{folder}/sets")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,24 +167,12 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     postings.join(common, "shingle").write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings")
 
-    # The sets of all nodes that share any shingle of their prefix, from one document each.
-    wanted = nodes.select("node", "id").join(postings.select("node").distinct(), "node", "left_semi").select("node", F.col("id").alias("member"))
-    members = rows.join(wanted.select("member").distinct(), F.col("id").eqNullSafe(F.col("member")), "left_semi").select("text")
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = [v for v in _sets(batch.column("text"), k) if len(v)]
-            yield pa.RecordBatch.from_arrays([pa.array([_set_key(v) for v in found], pa.int64()), pa.array([v.tobytes() for v in found], pa.binary())], names=["node", "values"])
-
-    members.mapInArrow(collect, "node long, values binary").dropDuplicates(["node"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-
     # Links through a few centres of each shingle's nodes.
     chosen = F.array(*(F.min_by(F.struct("node", "n", "place"), F.xxhash64("node", F.lit(i))) for i in range(centres)))
     stars = postings.alias("x").join(postings.groupBy("shingle").agg(chosen.alias("chosen")).select("shingle", F.explode("chosen").alias("c")), "shingle")
     pairs = stars.where((F.col("x.node") != F.col("c.node")) & _within(percent, "x", "c", F.lit(1)))
     pairs = pairs.select(F.least("x.node", "c.node").alias("a"), F.greatest("x.node", "c.node").alias("b")).distinct()
-    links = _similar(pairs, sets, percent).checkpoint()
+    links = _similar(pairs, rows, k, percent, f"{folder}/stars").checkpoint()
     groups = connected(links)
 
     # Pairs of different groups: at each shingle, nodes outside its largest group with all others.
@@ -182,7 +184,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     pairs = left.join(apart.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                       & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))) & _within(percent, "x", "y", match))
     pairs = pairs.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(F.count("*").alias("shared"), F.min(match).alias("match"))
-    links = links.unionByName(_similar(pairs.where("shared >= match").select("a", "b"), sets, percent))
+    links = links.unionByName(_similar(pairs.where("shared >= match").select("a", "b"), rows, k, percent, f"{folder}/apart"))
 
     groups = nodes.select("node", "id").join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("id").alias("component_id"))
