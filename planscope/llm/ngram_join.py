@@ -7,7 +7,7 @@ prefix has frequent shingles, which many others share, a longer prefix that must
 match more often leaves fewer pairs to verify.
 
 Documents with equal sets are one node from the start. Groups of near copies are first
-linked through a few centres, and only pairs that these links leave apart are searched
+linked through central ones, and only pairs that these links leave apart are searched
 in full, so a large group costs no square of its size.
 """
 from __future__ import annotations
@@ -50,7 +50,8 @@ def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
 
 def _set_key(values: np.ndarray) -> int:
     """A 64-bit key of a set."""
-    return int(mix(np.array([np.bitwise_xor.reduce(mix(values)) + np.add.reduce(values) + np.uint64(len(values))], np.uint64)).view(np.int64)[0])
+    both = int(np.bitwise_xor.reduce(mix(values))) + int(np.add.reduce(values)) + len(values)
+    return int(mix(np.array([both % 2**64], np.uint64)).view(np.int64)[0])
 
 
 def _frequencies(rows: DataFrame, k: int) -> np.ndarray:
@@ -107,6 +108,22 @@ def _profiles(rows: DataFrame, k: int, percent: int, frequencies: np.ndarray) ->
     return rows.mapInArrow(profile, f"id {rows.schema['id'].dataType.simpleString()}, node long, n int, match int, prefix array<long>")
 
 
+def _postings(nodes: DataFrame, common: np.ndarray) -> DataFrame:
+    """(node, n, match, place, shingle) for the shingles of each prefix that pass the filter ``common``."""
+    shared = nodes.sparkSession.sparkContext.broadcast(common)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            sizes, shingle = prefix.value_lengths().to_numpy(), prefix.flatten().to_numpy()
+            owner, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(shingle)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            use = np.flatnonzero(passes(shared.value, shingle))
+            told = batch.select(["node", "n", "match"]).take(pa.array(owner[use]))
+            yield pa.RecordBatch.from_arrays([*told.columns, pa.array(place[use], pa.int32()), pa.array(shingle[use])], names=["node", "n", "match", "place", "shingle"])
+
+    return nodes.select("node", "n", "match", "prefix").mapInArrow(explode, "node long, n int, match int, place int, shingle long")
+
+
 def _similar(pairs: DataFrame, rows: DataFrame, k: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar. Only sets of nodes in a pair leave the scan of the texts."""
     pairs.write.parquet(f"{folder}/pairs")
@@ -143,7 +160,7 @@ def _within(percent: int, x: str, y: str, match: Column) -> Column:
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (F.col(f"{x}.place") < nx - overlap + match) & (F.col(f"{y}.place") < ny - overlap + match)
 
 
-def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", centres: int = 3) -> DataFrame:
+def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: its id, ``n_shingles``, ``component_id`` and ``node``, the key of its shingle set.
 
     Words are runs without white space, A to Z in lower case; a text's set has
@@ -152,7 +169,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     shingles; ``component_id`` is the smallest id reachable by links. Texts
     without words, or null, have an empty set, no node and no link. A null id is
     ignored where another one is in the group. Repeated rows are output as often
-    as they occur. ``centres`` only changes how fast large groups are joined.
+    as they occur.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -162,15 +179,15 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     profiles = spark.read.parquet(f"{folder}/profiles")
 
     nodes = profiles.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("match").alias("match"), F.first("prefix").alias("prefix"))
-    postings = nodes.select("node", "n", "match", F.posexplode("prefix").alias("place", "shingle"))
-    common = profiles.where("n > 0").select("node", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("shingle")
-    postings.join(common, "shingle").write.parquet(f"{folder}/postings")
+    common = profiles.where("n > 0").select("node", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    common.where("least < most").select("shingle").write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
+    _postings(nodes, hash_filter(common, "shingle")).join(common, "shingle").write.parquet(f"{folder}/postings")
     postings = spark.read.parquet(f"{folder}/postings")
 
-    # Links through a few centres of each shingle's nodes.
-    chosen = F.array(*(F.min_by(F.struct("node", "n", "place"), F.xxhash64("node", F.lit(i))) for i in range(centres)))
-    stars = postings.alias("x").join(postings.groupBy("shingle").agg(chosen.alias("chosen")).select("shingle", F.explode("chosen").alias("c")), "shingle")
-    pairs = stars.where((F.col("x.node") != F.col("c.node")) & _within(percent, "x", "c", F.lit(1)))
+    # Links with one centre for each shingle: the node with the fewest rarer shingles, so the one nearest to what its copies have in common.
+    centres = postings.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("c"))
+    pairs = postings.alias("x").join(centres, "shingle").where((F.col("x.node") != F.col("c.node")) & _within(percent, "x", "c", F.lit(1)))
     pairs = pairs.select(F.least("x.node", "c.node").alias("a"), F.greatest("x.node", "c.node").alias("b")).distinct()
     links = _similar(pairs, rows, k, percent, f"{folder}/stars").checkpoint()
     groups = connected(links)
