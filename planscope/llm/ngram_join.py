@@ -84,7 +84,7 @@ def _frequencies(rows: DataFrame, k: int) -> np.ndarray:
 
 
 def _profiles(rows: DataFrame, k: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """(id, node, n, match, prefix): a document's set key and size, the matches it asks for, and its prefix, rarest shingles first."""
+    """(id, text_hash, node, n, match, prefix): a document's set key and size, the matches it asks for, and its prefix, rarest shingles first."""
     shared, usual = rows.sparkSession.sparkContext.broadcast(frequencies), float(np.median(frequencies))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +103,9 @@ def _profiles(rows: DataFrame, k: int, percent: int, frequencies: np.ndarray) ->
                 match = int(choices[np.argmin(read + _VERIFY * read / choices**2)])
                 out.append((_set_key(values), n, match, values[order[: n - overlap + match]].view(np.int64)))
             node, n, match, prefix = zip(*out)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(node, pa.int64()), pa.array(n, pa.int32()), pa.array(match, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))], names=["id", "node", "n", "match", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), pa.array(node, pa.int64()), pa.array(n, pa.int32()), pa.array(match, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))], names=["id", "text_hash", "node", "n", "match", "prefix"])
 
-    return rows.mapInArrow(profile, f"id {rows.schema['id'].dataType.simpleString()}, node long, n int, match int, prefix array<long>")
+    return rows.mapInArrow(profile, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, node long, n int, match int, prefix array<long>")
 
 
 def _postings(nodes: DataFrame, common: np.ndarray) -> DataFrame:
@@ -161,19 +161,19 @@ def _within(percent: int, x: str, y: str, match: Column) -> Column:
 
 
 def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row: its id, ``n_shingles``, ``component_id`` and ``node``, the key of its shingle set.
+    """Per row: its id, ``n_shingles``, ``component_id``, ``component`` (a key of the group) and ``text_hash``.
 
     Words are runs without white space, A to Z in lower case; a text's set has
     its distinct runs of ``k`` words, or the whole text's words if they are fewer.
     Documents are linked where 100 * common >= ``percent`` * all of their
     shingles; ``component_id`` is the smallest id reachable by links. Texts
-    without words, or null, have an empty set, no node and no link. A null id is
+    without words, or null, have an empty set, no group and no link. A null id is
     ignored where another one is in the group. Repeated rows are output as often
     as they occur.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
     folder = shared_folder(spark, "ngram-join")
     _profiles(rows, k, percent, _frequencies(rows, k)).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
@@ -206,8 +206,23 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     groups = nodes.select("node", "id").join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     told = groups.join(least, "component").select("node", "component_id", "component")
-    found = profiles.select("id", "n", "node").join(told, "node", "left")
-    return found.select(F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"), "node", "component")
+    found = profiles.select("id", "text_hash", "n", "node").join(told, "node", "left")
+    return found.select(F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"), "component", "text_hash")
+
+
+def keep_one_of_each_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar texts: that of the smallest id, then of the smallest text hash.
+
+    Documents without words are in no group and all stay.
+    """
+    groups = similar_groups(docs, k, percent)
+    first = groups.where("component is not null").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    kept = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_kept")).distinct()
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    grouped = hashed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    alone = hashed.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    chosen = grouped.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "_hash"])
+    return chosen.unionByName(alone).drop("_hash")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
