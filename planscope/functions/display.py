@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 AMOUNT = r"([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)(\.[0-9]+)?"
 PERCENT = r"([0-9]+(?:\.[0-9]+)?)"
 
-COPAY = rf"^\${AMOUNT}$"
-COPAY_AFTER = rf"^\${AMOUNT} copay after deductible$"
-RATE = rf"^{PERCENT}%$"
-RATE_AFTER = rf"^{PERCENT}% coinsurance after deductible$"
+COPAY = rf"^\${AMOUNT}\z"
+COPAY_AFTER = rf"^\${AMOUNT} copay after deductible\z"
+RATE = rf"^{PERCENT}%\z"
+RATE_AFTER = rf"^{PERCENT}% coinsurance after deductible\z"
 NO_CHARGE = "no charge"
 NO_CHARGE_AFTER = "no charge after deductible"
 NOT_COVERED = "not covered"

@@ -134,7 +134,8 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop the listed columns that exist; names match exactly (case and spaces).
 
     ``DataFrame.drop`` resolves names case-insensitively by default, so the
-    kept columns are selected by exact name instead.
+    kept columns are selected by position instead.
     """
     drop = set(names)
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in drop])
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    return numbered.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(df.columns) if c not in drop])

@@ -61,14 +61,14 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     cannot copy the parse into each of them and every body is parsed once.
     """
     ok200 = F.col("status") == 200
-    parsed = F.struct(
-        F.when(ok200, F.try_parse_json("body")).alias("__raw"),
-        F.coalesce(F.endswith(F.rtrim(F.col("body"), F.lit(" \t\n\r")), F.lit("}")), F.lit(False)).alias("__closed"),
-    )
+    # The parser ignores what follows a value, so the body is parsed inside an array that must then have two elements.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))
+    parsed = F.struct(F.when(ok200, F.try_variant_get(pair, "$", "array<variant>")).alias("__pair"))
     r = responses.select("*", F.inline(F.array(parsed)))
-    doc = F.when(J.is_object(F.col("__raw")) & F.col("__closed"), F.col("__raw"))
+    first = F.get("__pair", F.lit(0))
+    doc = F.when((F.size("__pair") == 2) & J.is_object(first), first)
     return (
-        r.withColumn("doc", doc).drop("__raw", "__closed")
+        r.withColumn("doc", doc).drop("__pair")
         .withColumn(
             "outcome",
             F.when(~ok200, F.lit(HTTP_ERROR))

@@ -123,7 +123,7 @@ def mental_health_coverage_by_state(spark: SparkSession, data_dir: str) -> DataF
         return F.struct(J.text(p, "id").alias("plan_id"),
                         F.array_size(F.array_distinct(F.transform(covered, lambda b: J.text(b, "type")))).alias("n_types"))
     plans = latest_plans(plan_responses(spark, data_dir), payload)
-    n = F.col("plan.n_types")
+    n = F.coalesce("plan.n_types", F.lit(0))  # a plan without a benefits array covers none
     return (plans.groupBy("state", "year").agg(
         F.count(F.lit(1)).alias("n_plans"), F.count_if(n == 4).alias("n_all_four"), F.count_if(n == 0).alias("n_none"))
         .withColumn("share_all_four", F.col("n_all_four") / F.col("n_plans")))

@@ -128,7 +128,7 @@ class OfferStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _versions(self, complete: bool = True) -> list[int]:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -137,7 +137,7 @@ class OfferStore:
         out = []
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if name.startswith("v=") and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -145,11 +145,12 @@ class OfferStore:
         v = self._versions()
         return self.spark.read.parquet(f"{self.root}/v={v[-1]}") if v else None
 
+    def next_path(self) -> str:
+        """Where the next version goes: after all others, including one that a stopped merge left unfinished."""
+        return f"{self.root}/v={max(self._versions(complete=False), default=-1) + 1}"
+
     def merge(self, versions: DataFrame) -> DataFrame:
-        v = self._versions()
-        merged = merge_offers(self.current(), versions)
-        nxt = (v[-1] + 1) if v else 0
-        merged.write.mode("errorifexists").parquet(f"{self.root}/v={nxt}")
+        merge_offers(self.current(), versions).write.mode("errorifexists").parquet(self.next_path())
         return self.current()
 
 

@@ -15,7 +15,7 @@ from planscope.operators import flatten as FL
 from planscope.operators import paging as P
 from planscope.operators.responses import COLLECTION, PAGE, explode_plans
 from planscope.plans.collection import _collection_summary
-from planscope.plans.tables import page_plans
+from planscope.plans.tables import page_plans, plan_key_columns
 from planscope.session import checkpoint_dir, shared_folder
 from planscope.sources.csv_tables import export_tables, write_csv
 from planscope.sources.tables import plan_responses
@@ -42,7 +42,7 @@ def plan_tables_from_pages(pages: DataFrame) -> dict[str, DataFrame]:
     plans = F.col("plan")
     benefits = FL.benefit_rows(rows.select(*COLLECTION, F.array(FL.benefit_payload(plans)).alias("plans")))
     deductibles = FL.deductible_rows(rows.select(*COLLECTION, F.array(FL.deductible_payload(plans)).alias("plans")))
-    wide = rows.select(*COLLECTION, "position", *FL.plans_columns(plans))
+    wide = rows.select(*COLLECTION, "position", *FL.plans_columns(plans, plan_key_columns(rows)))
     return {"benefits": benefits, "deductibles": deductibles, "plans": wide}
 
 
@@ -87,7 +87,7 @@ def export_csv_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     responses = plan_responses(spark, data_dir)
     out = out_dir or shared_folder(spark, "csv-tables")
     tables = {"benefits": benefits_table(responses), "deductibles": deductibles_table(responses),
-              "plans": plans_wide(responses)}
+              "plans": plans_wide(responses, columns=None)}
     return export_tables(spark, tables, out)
 
 

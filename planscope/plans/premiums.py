@@ -122,7 +122,7 @@ def premium_rank_within_county(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = o.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n_in_group"), F.min("premium").alias("__min"))
     out = null_safe_join(null_safe_join(o, ranks, [*keys, "premium"], "inner"), groups, keys, "inner")
     return out.select("countyfips", "year", "plan_id", "metal_level", "premium", "dense_rank", "n_in_group",
-                      (F.col("premium") / F.col("__min")).alias("pct_of_min"))
+                      F.try_divide("premium", "__min").alias("pct_of_min"))
 
 
 def year_over_year_premium_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def year_over_year_premium_change(spark: SparkSession, data_dir: str) -> DataFra
     prev = o.select("countyfips", "plan_id", (F.col("year") + 1).alias("year"), F.col("premium").alias("prev_premium"))
     j = o.join(prev, ["countyfips", "plan_id", "year"])
     return j.select("countyfips", "plan_id", "year", "prev_premium", "premium",
-                    ((F.col("premium") - F.col("prev_premium")) / F.col("prev_premium") * 100).alias("change_pct"))
+                    (F.try_divide(F.col("premium") - F.col("prev_premium"), F.col("prev_premium")) * 100).alias("change_pct"))
 
 
 def plan_churn_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +207,7 @@ class HistoryStore:
         new = premium_versions(responses).dropDuplicates([*OFFER, "response_id", "position"])
         cur = self._store.current()
         merged = new if cur is None else cur.unionByName(new).dropDuplicates([*OFFER, "response_id", "position"])
-        v = self._store._versions()
-        merged.write.mode("errorifexists").parquet(f"{self._store.root}/v={(v[-1] + 1) if v else 0}")
+        merged.write.mode("errorifexists").parquet(self._store.next_path())
         return self.periods()
 
     def periods(self) -> DataFrame:
@@ -232,7 +231,7 @@ def premium_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     c = v.where(F.col("prev.premium") != F.col("premium"))
     return c.select("countyfips", "year", "plan_id", F.col("fetched_at").alias("first_new_at"),
                     F.col("prev.premium").alias("old_premium"), F.col("premium").alias("new_premium"),
-                    ((F.col("premium") - F.col("prev.premium")) / F.col("prev.premium") * 100).alias("change_pct"),
+                    (F.try_divide(F.col("premium") - F.col("prev.premium"), F.col("prev.premium")) * 100).alias("change_pct"),
                     F.col("prev.fetched_at").alias("last_old_at"))
 
 
@@ -249,7 +248,7 @@ def issuer_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     tot = r.groupBy("state", "year").agg(F.count_distinct("plan_id").alias("n_state"))
     out = null_safe_join(per, names, keys, "left").join(tot, ["state", "year"], "left")
     return out.select(*keys[:2], "issuer_id", "issuer_name", "n_plans", "n_counties",
-                      (F.col("n_plans") / F.col("n_state")).alias("share"))
+                      F.try_divide("n_plans", "n_state").alias("share"))
 
 
 def _deductible_plans(spark: SparkSession, data_dir: str, payload) -> DataFrame:

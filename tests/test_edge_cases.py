@@ -98,3 +98,25 @@ def test_repeated_plan_is_kept_and_summary_flags_gaps(spark):
 def test_absent_total_counts_as_zero(spark, body, complete):
     s = _collection_summary(responses(spark, [("c", 0, 1, 200, body)])).collect()[0]
     assert s.complete is complete
+
+
+def test_only_one_json_object_is_a_good_body(spark):
+    """Bodies made up for this test: text after the object makes it invalid."""
+    from planscope.operators.responses import with_outcome
+    bodies = ['{"plans":[]}', ' {"plans":[]}\n', '{"plans":[]}}', '{"plans":[]} {"a":1}', '{"plans":[]},{"a":1}', '{"plans":[]}]', '[]', '', None, '{"error":null}']
+    rows = with_outcome(spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "i int, status int, body string")).orderBy("i").collect()
+    assert [r.outcome for r in rows] == ["ok", "ok", *["invalid_json"] * 7, "error_body"]
+
+
+def test_drop_columns_by_exact_name(spark):
+    from planscope.operators.flatten import drop_columns
+    assert drop_columns(spark.createDataFrame([(1, 2, 3)], "premium int, Premium int, x int"), ["Premium"]).columns == ["premium", "x"]
+
+
+def test_store_goes_on_after_a_stopped_merge(spark, scratch_dir):
+    import os
+    from planscope.plans.incremental import OfferStore
+    store = OfferStore(spark, scratch_dir)
+    os.makedirs(f"{scratch_dir}/v=0")  # a version without its end marker
+    spark.range(3).write.parquet(store.next_path())
+    assert store.current().count() == 3
