@@ -52,8 +52,8 @@ def page_states(facts: DataFrame, payload: list[str] = ("n_plans", "total")) ->
     return (
         facts.groupBy(*PAGE)
         .agg(F.bool_or("good").alias("has_good"), chosen.alias("__p"),
-             F.max(F.when(F.col("good"), F.col("attempt"))).alias("best_attempt"))
-        .select(*PAGE, "has_good", "best_attempt", *[F.col(f"__p.{c}").alias(c) for c in payload])
+             F.max("attempt").alias("last_attempt"))
+        .select(*PAGE, "has_good", "last_attempt", *[F.col(f"__p.{c}").alias(c) for c in payload])
     )
 
 

@@ -18,6 +18,7 @@ from planscope.plans.collection import _collection_summary
 from planscope.plans.tables import page_plans, plan_key_columns
 from planscope.session import checkpoint_dir, shared_folder
 from planscope.sources.csv_tables import export_tables, write_csv
+from planscope.sources.fetch import LANDED_SCHEMA, Transport, fetch_pages, land
 from planscope.sources.tables import plan_responses
 
 
@@ -74,6 +75,14 @@ def run_collection(spark: SparkSession, responses: DataFrame, out_dir: str, run_
     return {**tables, "failures": failures, "summary": summary}
 
 
+def collect_places(places: DataFrame, transport: Transport, run_id: int, landing_path: str, out_dir: str,
+                   on_error: str = "fail", partitions: int | None = None) -> dict[str, DataFrame]:
+    """From places to tables: fetch every page of each place, land the responses, and run :func:`run_collection` on them."""
+    land(fetch_pages(places, transport, run_id=run_id, partitions=partitions), landing_path)
+    landed = places.sparkSession.read.schema(LANDED_SCHEMA).parquet(landing_path)
+    return run_collection(places.sparkSession, landed, out_dir, [run_id], on_error)
+
+
 def collect_plan_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         run_ids: Sequence[int] | None = None, on_error: str = "keep") -> DataFrame:
     """Whole run over all landed responses: write the CSV tables and return the benefit rows."""

@@ -13,17 +13,18 @@ a column.
 """
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planscope.operators.responses import PLACE
-from planscope.sources.requests import DEFAULT_PERSON, MARKET, PAGE_SIZE
+from planscope.sources.requests import PAGE_SIZE, request_body
 
 LANDED_SCHEMA = (
     "response_id bigint, run_id bigint, countyfips string, state string, zipcode string, year int, "
@@ -31,6 +32,7 @@ LANDED_SCHEMA = (
     "fetched_at timestamp, landed_at timestamp"
 )
 RETRYABLE = frozenset({429, 500, 502, 503, 504})
+_BATCH_CHARS = 4_000_000  # body text a task holds before it hands rows on
 
 Transport = Callable[[], Callable[[str], tuple[int, str | None]]]
 
@@ -38,15 +40,7 @@ Transport = Callable[[], Callable[[str], tuple[int, str | None]]]
 def response_id(run_id: int, place: tuple, offset: int, attempt: int) -> int:
     """Stable id of one try, so a re-run task lands identical copies."""
     key = json.dumps([run_id, *place, offset, attempt])
-    return xxhash.xxh64_intdigest(key) & 0x7FFFFFFFFFFFFFFF
-
-
-def body_for(place: dict, year: int, offset: int, limit: int) -> str:
-    return json.dumps({
-        "household": {"people": [dict(DEFAULT_PERSON)], "has_married_couple": False},
-        "place": {"countyfips": place["countyfips"], "state": place["state"], "zipcode": place["zipcode"]},
-        "market": MARKET, "sort": "premium", "order": "asc", "year": int(year), "limit": limit, "offset": offset,
-    })
+    return int.from_bytes(hashlib.sha256(key.encode()).digest()[:8], "big") >> 1
 
 
 def _page_result(status: int, body: str | None) -> tuple[bool, int, int]:
@@ -64,15 +58,23 @@ def _page_result(status: int, body: str | None) -> tuple[bool, int, int]:
     return True, len(plans) if isinstance(plans, list) else 0, int(total) if isinstance(total, (int, float)) else 0
 
 
-def page_through(send, run_id: int, place: dict, year: int, page_size: int, max_attempts: int,
-                 backoff_s: float = 0.5, start_offset: int = 0) -> Iterator[dict]:
-    """Landed rows of one place: request, retry failed tries, advance by plans received."""
-    offset = start_offset
-    key = (place["countyfips"], place["state"], place["zipcode"], int(year))
+def page_through(send, run_id: int, request: dict, page_size: int, max_attempts: int, backoff_s: float = 0.5,
+                 start_offset: int = 0, landed: dict[int, dict] | None = None) -> Iterator[dict]:
+    """Landed rows of one place: request, retry failed tries, advance by plans received.
+
+    ``request`` is the place's search request; only its offset and limit
+    change from page to page. ``landed`` tells what the run already holds per
+    offset: a good page is not requested again, and attempts at a failed one
+    are numbered on from the last.
+    """
+    offset, place = start_offset, request["place"]
+    key = (place["countyfips"], place["state"], place["zipcode"], request["year"])
     while True:
-        good, n, total = False, 0, 0
-        for attempt in range(1, max_attempts + 1):
-            status, body = send(body_for(place, year, offset, page_size))
+        before = (landed or {}).get(offset, {})
+        good, n, total = before.get("has_good", False), before.get("n_plans", 0), before.get("total", 0)
+        first = before.get("last_attempt", 0) + 1
+        for attempt in range(first, first + max_attempts) if not good else ():
+            status, body = send(json.dumps({**request, "limit": page_size, "offset": offset}))
             now = datetime.now(timezone.utc)
             yield {"response_id": response_id(run_id, key, offset, attempt), "run_id": run_id,
                    "countyfips": key[0], "state": key[1], "zipcode": key[2], "year": key[3],
@@ -81,7 +83,7 @@ def page_through(send, run_id: int, place: dict, year: int, page_size: int, max_
             good, n, total = _page_result(status, body)
             if good or status not in RETRYABLE:
                 break
-            time.sleep(backoff_s * attempt)
+            time.sleep(backoff_s * (attempt - first + 1))
         if not good or n == 0 or offset + n >= total:
             return
         offset += n
@@ -92,28 +94,35 @@ def fetch_pages(requests: DataFrame, transport: Transport, run_id: int | None =
     """Landed responses for every place in ``requests`` (place columns).
 
     Optional request columns override the arguments per place: ``run_id``,
-    ``page_size`` and ``start_offset`` (to resume a place). ``partitions``
-    caps the number of places fetched at once.
+    ``page_size``, ``request_json`` (the body to send, as
+    :func:`planscope.sources.requests.request_rows` builds it), and, to resume a
+    place, ``start_offset`` and ``landed_pages``. ``partitions`` caps the number
+    of places fetched at once.
     """
-    cols = ["countyfips", "state", "zipcode", "year"]
-    cols += [c for c in ("run_id", "page_size", "start_offset") if c in requests.columns]
+    cols = [c for c in ("run_id", "page_size", "start_offset", "landed_pages") if c in requests.columns]
     if run_id is None and "run_id" not in requests.columns:
         raise ValueError("give run_id or a run_id column")
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    places = requests.select(*cols).repartition(n, *PLACE)
+    if "request_json" not in requests.columns:
+        requests = requests.withColumn("request_json", F.to_json(request_body(), {"ignoreNullFields": "false"}))
+    places = requests.repartition(n, *PLACE).select("request_json", *cols)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = transport()
+        rows, held = [], 0
         for pdf in batches:
-            out = []
             for row in pdf.to_dict("records"):
-                place = {k: (None if pd.isna(row[k]) else row[k]) for k in ("countyfips", "state", "zipcode")}
-                start = int(row.get("start_offset") or 0)
-                rid = int(row["run_id"]) if "run_id" in row else run_id
-                size = int(row["page_size"]) if "page_size" in row else page_size
-                out.extend(page_through(send, rid, place, row["year"], size, max_attempts, backoff_s, start))
-            if out:
-                yield pd.DataFrame(out)
+                landed = {p["page_offset"]: p for p in json.loads(row.get("landed_pages") or "[]")}
+                for response in page_through(send, int(row.get("run_id", run_id)), json.loads(row["request_json"]),
+                                             int(row.get("page_size", page_size)), max_attempts, backoff_s,
+                                             int(row.get("start_offset", 0)), landed):
+                    rows.append(response)
+                    held += len(response["body"] or "")
+                    if held > _BATCH_CHARS:
+                        yield pd.DataFrame(rows)
+                        rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows)
 
     return places.mapInPandas(run, LANDED_SCHEMA)
 
@@ -121,29 +130,3 @@ def fetch_pages(requests: DataFrame, transport: Transport, run_id: int | None =
 def land(fetched: DataFrame, path: str) -> None:
     """Append fetched responses to the landing table, partitioned by plan year and state."""
     fetched.write.mode("append").partitionBy("year", "state").parquet(path)
-
-
-class ReplayTransport:
-    """Serve recorded responses instead of calling the service.
-
-    ``pages`` maps ``(countyfips, offset)`` to the responses ``(status,
-    body)`` served in order to successive requests for that page; unknown
-    pages get a 400 error body. Useful to re-run paging over recorded
-    traffic and to test without a network.
-    """
-
-    def __init__(self, pages: dict[tuple[str, int], list[tuple[int, str | None]]]):
-        self.pages = pages
-
-    def __call__(self):
-        served: dict = {}
-        pages = self.pages
-
-        def send(body_json: str) -> tuple[int, str | None]:
-            req = json.loads(body_json)
-            key = (req["place"]["countyfips"], req["offset"])
-            i = served.get(key, 0)
-            served[key] = i + 1
-            options = pages.get(key, [(400, '{"error": "unknown page"}')])
-            return options[min(i, len(options) - 1)]
-        return send
