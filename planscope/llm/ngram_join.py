@@ -54,14 +54,18 @@ def _set_key(values: np.ndarray) -> int:
     return int(mix(np.array([both % 2**64], np.uint64)).view(np.int64)[0])
 
 
+def _counter(values: np.ndarray) -> np.ndarray:
+    """Where a shingle is counted: by its last bits, as filters go by the first and rare shingles would crowd there."""
+    return (values & np.uint64(_COUNTERS - 1)).astype(np.int64)
+
+
 def _frequencies(rows: DataFrame, k: int) -> np.ndarray:
-    """Counts of all documents' shingles in a table of fixed size, by their first hash bits."""
+    """Counts of all documents' shingles in a table of fixed size, by their last hash bits."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS, np.int64)
         for batch in slices(batches, "text"):
-            found = [v >> np.uint64(44) for v in _sets(batch.column("text"), k)]
-            total += np.bincount(np.concatenate(found).astype(np.int64), minlength=_COUNTERS)
+            total += np.bincount(_counter(np.concatenate(list(_sets(batch.column("text"), k)))), minlength=_COUNTERS)
         yield packed({i: b for i, b in enumerate(total.reshape(-1, _BLOCK))} if total.any() else {})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +99,7 @@ def _profiles(rows: DataFrame, k: int, percent: int, frequencies: np.ndarray) ->
                 if not n:
                     out.append((None, 0, 0, []))
                     continue
-                often = shared.value[(values >> np.uint64(44)).astype(np.int64)]
+                often = shared.value[_counter(values)]
                 order = np.lexsort((values, often))
                 overlap = -(-percent * n // 100)
                 choices = np.arange(1, min(_LONGEST_MATCH, overlap) + 1)
