@@ -94,8 +94,7 @@ def deductible_rows(pages: DataFrame, key: Sequence[str] = COLLECTION, plans_col
 
 
 # Top-level plan keys the service returns, in response order, with their
-# column types. The plan key "state" is renamed so it cannot clash with the
-# request's state.
+# column types.
 PLAN_COLUMNS: list[tuple[str, str]] = [
     ("id", "string"), ("name", "string"), ("premium", "double"), ("ehb_premium", "double"),
     ("metal_level", "string"), ("type", "string"), ("design_type", "string"), ("state", "string"),
@@ -103,7 +102,6 @@ PLAN_COLUMNS: list[tuple[str, str]] = [
     ("deductibles", "string"), ("moops", "string"), ("has_national_network", "boolean"),
     ("quality_rating", "string"), ("disease_mgmt_programs", "string"), ("brochure_url", "string"),
 ]
-RENAMED_PLAN_KEYS = {"state": "plan_state"}
 
 
 def plan_column(p: Column, key: str, kind: str) -> Column:
@@ -127,7 +125,9 @@ def plan_column(p: Column, key: str, kind: str) -> Column:
 
 
 def plans_columns(p: Column, columns: Sequence[tuple[str, str]] = PLAN_COLUMNS) -> list[Column]:
-    return [plan_column(p, k, t).alias(RENAMED_PLAN_KEYS.get(k, k)) for k, t in columns]
+    """One column per plan key; keys named like a request column, as ``state``, get the prefix ``plan_``."""
+    taken = {*COLLECTION, "position"}
+    return [plan_column(p, k, t).alias(f"plan_{k}" if k in taken else k) for k, t in columns]
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:

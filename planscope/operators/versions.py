@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planscope.operators.responses import PAGE, explode_plans, good_responses, null_safe_join, plans_of, version_order
+from planscope.operators.responses import PAGE, explode_plans, good_responses, plans_of, version_order
 
 Payload = Callable[[Column], Column]
 
@@ -60,24 +60,11 @@ def latest_offers(responses: DataFrame, payload: Payload, carry: Sequence[str] =
     return latest(good_plan_rows(responses, payload), ["countyfips", "year", "plan_id"], carry)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, block: float = 1.0) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Exact median of ``value`` per ``keys`` (mean of the two middle values when even).
 
-    Values are first counted per distinct value; cumulative counts over the
-    distinct values are then taken per block of ``block`` value units and
-    carried between blocks, so one huge group is not sorted in one task.
+    Rows are first counted per distinct value, map-side, so a group costs as
+    much as it has distinct amounts, however many rows it holds.
     """
-    from planscope.operators.ordered import rank_and_running_sum
-    keys = list(keys)
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    ranked = rank_and_running_sum(counts, keys, "__v", "__c", "__rank", "__cum", block=block)
-    totals = counts.groupBy(*keys).agg(F.sum("__c").alias("__n"))
-    ranked = null_safe_join(ranked, totals, keys, "inner")
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.floor(F.col("__n") / 2) + 1
-    start = F.col("__cum") - F.col("__c")
-
-    def holds(r):
-        return (start < r) & (r <= F.col("__cum"))
-    return ranked.groupBy(*keys).agg(
-        ((F.max(F.when(holds(lo), F.col("__v"))) + F.max(F.when(holds(hi), F.col("__v")))) / 2).alias(name))
+    return counts.groupBy(*keys).agg(F.percentile("__v", F.lit(0.5), F.col("__c")).alias(name))

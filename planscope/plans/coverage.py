@@ -5,16 +5,17 @@ cover each mental-health and substance-use service, and at what cost.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planscope.functions import json as J
 from planscope.functions import plan_fields as PF
 from planscope.functions.codes import (
-    IN_NETWORK, MENTAL_HEALTH_TYPES, MH_INPATIENT, MH_OUTPATIENT, NOT_COVERED, OUT_OF_NETWORK,
+    IN_NETWORK, INDIVIDUAL, MENTAL_HEALTH_TYPES, MH_INPATIENT, MH_OUTPATIENT, NOT_COVERED, OUT_OF_NETWORK,
     PRIMARY_CARE, STANDARD_DESIGNS, SUD_INPATIENT, SUD_OUTPATIENT,
 )
 from planscope.operators import flatten as FL
+from planscope.operators.ordered import rank_and_running_sum
 from planscope.operators.responses import COLLECTION, PAGE, explode_plans, null_safe_join
 from planscope.operators.versions import exact_median, latest_offers, latest_plans
 from planscope.plans import sql_fragments as Q
@@ -273,6 +274,61 @@ def _first_in_network(b: str) -> str:
     return f"list_filter(json_extract({b}, '$.cost_sharings[*]'), lambda c: {Q.text('c', 'network_tier')} = '{IN_NETWORK}')[1]"
 
 
+def mental_health_benefit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mental-health services whose coverage or in-network cost text differs from the year before, per plan.
+
+    Only plans offered in both years are compared; a service that a plan doesn't list has null values.
+    """
+    def terms(p, benefit_type):
+        b = PF.first_benefit(p, benefit_type)
+        return F.struct(F.lit(benefit_type).alias("benefit_type"), J.flag(b, "covered").alias("covered"),
+                        J.text(PF.first_entry(b), "display_string").alias("cost"))
+
+    plans = latest_plans(plan_responses(spark, data_dir), lambda p: F.struct(
+        J.text(p, "id").alias("plan_id"), F.array(*[terms(p, t) for t in MENTAL_HEALTH_TYPES]).alias("terms")), carry=())
+    by_year = Window.partitionBy("plan_id").orderBy("year")
+    both = plans.select("year", "plan_id", "plan.terms", F.lag(F.struct("year", "plan.terms")).over(by_year).alias("before"))
+    rows = both.where(F.col("before.year") == F.col("year") - 1).select(
+        "year", "plan_id", F.explode(F.arrays_zip(F.col("before.terms").alias("b"), F.col("terms").alias("a"))).alias("t"))
+    same = F.col("t.b").eqNullSafe(F.col("t.a"))
+    return rows.where(~same).select(
+        "year", "plan_id", "t.a.benefit_type", F.col("t.b.covered").alias("covered_before"), F.col("t.a.covered").alias("covered_after"),
+        F.col("t.b.cost").alias("cost_before"), F.col("t.a.cost").alias("cost_after"))
+
+
+def yearly_mental_health_cost(spark: SparkSession, data_dir: str, visits: int = 52, price: float = 150.0) -> DataFrame:
+    """Yearly cost of each offer for a person in regular therapy: premiums plus what the visits cost them.
+
+    The person pays the deductible first where the plan says so, then copay and coinsurance, never more than the
+    out-of-pocket maximum. Offers that don't cover the visits, or lack one of these amounts, are left out.
+    ``cost_rank`` is 1 for the cheapest offers of a county and year.
+    """
+    def payload(p):
+        b = PF.first_benefit(p, MH_OUTPATIENT)
+        e = PF.first_entry(b)
+        own = dict(network_tier=IN_NETWORK, family_cost=INDIVIDUAL)
+        return F.struct(
+            J.text(p, "id").alias("plan_id"), J.num(p, "premium").alias("premium"), J.flag(b, "covered").alias("covered"),
+            J.num(e, "copay_amount").alias("copay"), J.num(e, "coinsurance_rate").alias("rate"),
+            F.coalesce(J.text(e, "display_string"), F.lit("")).alias("display"),
+            PF.max_amount(J.items(p, "deductibles"), **own).alias("deductible"), PF.max_amount(J.items(p, "moops"), **own).alias("moop"))
+
+    offers = latest_offers(plan_responses(spark, data_dir), payload, carry=()).select("countyfips", "year", "plan.*")
+    offers = offers.where(F.col("covered") & (F.col("display") != NOT_COVERED)).dropna(subset=["premium", "copay", "rate", "deductible", "moop"])
+    billed = F.lit(visits * price)
+    before = F.when(F.lower("display").contains("after deductible"), F.least("deductible", billed)).otherwise(0.0)
+    care = F.least("moop", before + (billed - before) * F.least(F.lit(1.0), F.col("copay") / price + F.col("rate")))
+    costs = offers.select("countyfips", "year", "plan_id", "premium", F.round(care, 2).alias("care_cost"),
+                          F.round(12 * F.col("premium") + care, 2).alias("yearly_cost"))
+    # Ranks come from counts per distinct cost, so a county with very many offers isn't sorted in one task.
+    keys = ["countyfips", "year"]
+    counts = costs.groupBy(*keys, "yearly_cost").agg(F.count(F.lit(1)).alias("n"))
+    ranks = rank_and_running_sum(counts, keys, "yearly_cost", "n", "place", "reached").select(
+        *keys, "yearly_cost", (F.col("reached") - F.col("n") + 1).cast("int").alias("cost_rank"))
+    return null_safe_join(costs, ranks, [*keys, "yearly_cost"]).select(*costs.columns, "cost_rank")
+
+
+
 MENTAL_HEALTH_PARITY_GAPS_SQL = f"""
 WITH {_LATEST_PLANS},
 v AS (SELECT year, plan_id, {_first_in_network(_first_benefit(MH_OUTPATIENT))} AS mh,
