@@ -140,32 +140,3 @@ def resume_runs(spark: SparkSession, responses: DataFrame, runs: DataFrame, tran
                                                     F.lit(now)).otherwise(F.col("finished_at"))).drop("__left")
     updated.write.mode("overwrite").parquet(runs_path)
     return spark.read.parquet(runs_path)
-
-
-def _sql():
-    from planscope.plans import sql_fragments as Q
-
-    keys = " AND ".join(f"w.{k} IS NOT DISTINCT FROM r.{k}" for k in Q.COLLECTION_COLS) + " AND w.page_offset = r.page_offset"
-    wcols = ", ".join(f"w.{k}" for k in Q.COLLECTION_COLS)
-    walk = f"""{Q.RESPONSES_CTE},
-r0 AS (SELECT {Q.PAGEK}, {Q.N_PLANS} AS n_plans, coalesce({Q.whole('body', 'total')}, 0) AS total FROM pages),
-starts AS (SELECT DISTINCT {Q.COLL} FROM plan_responses {{where}}),
-walk AS (
-  WITH RECURSIVE w({Q.COLL}, page_number, page_offset) AS (
-    SELECT {Q.COLL}, 1, CAST(0 AS BIGINT) FROM starts
-    UNION ALL
-    SELECT {wcols}, w.page_number + 1, w.page_offset + r.n_plans
-    FROM w JOIN r0 r ON {keys} WHERE r.n_plans > 0 AND w.page_offset + r.n_plans < r.total)
-  SELECT {wcols}, CAST(w.page_number AS INTEGER) AS page_number, w.page_offset,
-         CAST(coalesce(r.n_plans, 0) AS INTEGER) AS n_plans, r.total, r.n_plans IS NOT NULL AS ok
-  FROM w LEFT JOIN r0 r ON {keys})"""
-    fetch = f"WITH {walk.format(where='')} SELECT * FROM walk"
-    stopped = "WHERE run_id IN (SELECT run_id FROM collection_runs WHERE finished_at IS NULL)"
-    resume = f"""WITH {walk.format(where=stopped)},
-last AS (SELECT {Q.COLL}, arg_max(page_offset, page_number) AS next_offset, arg_max(ok, page_number) AS last_ok,
-                CAST(count(*) FILTER (WHERE ok) AS INTEGER) AS pages_done FROM walk GROUP BY ALL)
-SELECT {Q.COLL}, next_offset, pages_done FROM last WHERE NOT last_ok"""
-    return fetch, resume
-
-
-FETCH_PLAN_PAGES_SQL, RESUME_STOPPED_RUNS_SQL = _sql()
