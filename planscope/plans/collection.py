@@ -12,14 +12,20 @@ from planscope.operators.responses import (
 from planscope.plans import sql_fragments as Q
 from planscope.plans.tables import page_plans
 from planscope.operators.responses import explode_plans
+from planscope.session import shared_folder
 from planscope.sources.tables import collection_runs, plan_responses, search_places
 
 REASONS = {"http_error": "http_status", "invalid_json": "invalid_json", "error_body": "error_key"}
 
 
-def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct response with its outcome and number of landed copies."""
-    facts = P.response_facts(plan_responses(spark, data_dir))
+def land_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per distinct response with its outcome and number of landed copies.
+
+    Good responses are added to ``out_dir``/landed and all others to ``out_dir``/quarantine, each once.
+    """
+    out, responses = out_dir or shared_folder(spark, "responses"), plan_responses(spark, data_dir)
+    land_to_stores(responses, f"{out}/landed", f"{out}/quarantine")
+    facts = P.response_facts(responses)
     cols = ["run_id", "countyfips", "state", "zipcode", "year", "page_offset", "attempt", "status",
             "outcome", "fetched_at", "landed_at"]
     return (

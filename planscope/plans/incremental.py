@@ -16,6 +16,7 @@ from planscope.functions import json as J
 from planscope.operators import flatten as FL
 from planscope.operators.responses import PAGE, PLACE, good_responses, plans_of
 from planscope.operators.versions import good_plan_rows, version_order
+from planscope.session import shared_folder
 from planscope.sources.tables import plan_responses
 
 OFFER_KEY = [*PLACE, "plan_id"]
@@ -47,9 +48,12 @@ def benefits_since(responses: DataFrame, after: datetime | None) -> DataFrame:
     return FL.benefit_rows(new_pages(responses, after, FL.benefit_payload))
 
 
-def incremental_flatten_benefits(spark: SparkSession, data_dir: str, after: datetime | None = None) -> DataFrame:
-    """Benefit rows of pages landed after the checkpoint ``after`` (default: from the start)."""
-    return benefits_since(plan_responses(spark, data_dir), after)
+def incremental_flatten_benefits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Benefit rows of all increments so far; adds the pages landed since the last call with the same ``out_dir``."""
+    out = out_dir or shared_folder(spark, "benefit-increments")
+    job = IncrementalBenefits(spark, f"{out}/benefits", f"{out}/checkpoints")
+    job.run(plan_responses(spark, data_dir))
+    return job.table()
 
 
 class IncrementalBenefits:
@@ -113,9 +117,10 @@ def merge_offers(current: DataFrame | None, versions: DataFrame) -> DataFrame:
         *OFFER_KEY, *OFFER_COLUMNS, "response_id", "position")
 
 
-def upsert_plan_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current offers: the latest version of every plan at every place and year."""
-    return merge_offers(None, offer_versions(plan_responses(spark, data_dir))).select(*OFFER_KEY, *OFFER_COLUMNS)
+def upsert_plan_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current offers: the latest version of every plan at every place and year, merged into the store ``out_dir``."""
+    store = OfferStore(spark, out_dir or shared_folder(spark, "offers"))
+    return store.merge(offer_versions(plan_responses(spark, data_dir))).select(*OFFER_KEY, *OFFER_COLUMNS)
 
 
 class OfferStore:

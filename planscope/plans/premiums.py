@@ -19,6 +19,7 @@ from planscope.operators.versions import (
     exact_median, good_plan_rows, latest, latest_offers, latest_plans, without_copies,
 )
 from planscope.plans import sql_fragments as Q
+from planscope.session import shared_folder
 from planscope.sources.tables import plan_responses
 
 
@@ -185,9 +186,9 @@ def offer_periods(versions: DataFrame) -> DataFrame:
     return out.select(*OFFER, "valid_from", "premium", "valid_to", F.col("valid_to").isNull().alias("is_current"), "n_versions")
 
 
-def plan_offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated premium history per offer: one row per period of unchanged premium."""
-    return offer_periods(premium_versions(plan_responses(spark, data_dir)))
+def plan_offer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dated premium history per offer, kept in the store ``out_dir``: one row per period of unchanged premium."""
+    return HistoryStore(spark, out_dir or shared_folder(spark, "offer-history")).merge(plan_responses(spark, data_dir))
 
 
 class HistoryStore:

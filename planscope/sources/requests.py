@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planscope.operators.responses import PLACE
+from planscope.session import shared_folder
 from planscope.sources.tables import search_places
 
 # Default household of the search: one adult, no pregnancy, parenthood or tobacco use.
@@ -32,9 +33,14 @@ def place_checks(places: DataFrame) -> DataFrame:
     return counted.select(*PLACE, (county_ok & state_ok & zip_ok).alias("valid"), reason.alias("reason"), "n_rows")
 
 
-def validate_search_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct place to search, marked valid or with the reason it is not."""
-    return place_checks(search_places(spark, data_dir))
+def validate_search_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct place to search, marked valid or with the reason it is not.
+
+    Valid places are written to ``out_dir``/places and the others to ``out_dir``/quarantine.
+    """
+    out, checked = out_dir or shared_folder(spark, "search-places"), place_checks(search_places(spark, data_dir))
+    write_place_lists(checked, f"{out}/places", f"{out}/quarantine")
+    return checked
 
 
 def write_place_lists(checked: DataFrame, search_dir: str, quarantine_dir: str) -> None:

@@ -60,3 +60,21 @@ def test_approximate_quantiles_rank_condition(spark):
         assert r.n == n
         for p, x in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
             assert sum(y < x for y in v) <= (p + 0.01) * n and sum(y <= x for y in v) >= (p - 0.01) * n
+
+
+def test_running_a_job_twice_leaves_its_stores_unchanged(spark, scratch_dir):
+    from planscope.plans import incremental
+    from planscope.sources import requests
+    jobs = {"responses": (collection.land_responses, ["landed", "quarantine"]),
+            "places": (requests.validate_search_places, ["places", "quarantine"])}
+    for name, (job, folders) in jobs.items():
+        counts = []
+        for _ in range(2):
+            n = job(spark, sf_dir("odd"), f"{scratch_dir}/{name}").count()
+            counts.append([spark.read.parquet(f"{scratch_dir}/{name}/{f}").count() for f in folders])
+        assert counts[0] == counts[1] and sum(counts[0]) == n
+    merges = {"offers": incremental.upsert_plan_offers, "history": premiums.plan_offer_history,
+              "benefits": incremental.incremental_flatten_benefits}
+    for name, job in merges.items():
+        first = rows_of(job(spark, sf_dir("odd"), f"{scratch_dir}/{name}"))
+        assert rows_of(job(spark, sf_dir("odd"), f"{scratch_dir}/{name}")) == first
