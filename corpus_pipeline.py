@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planscope.llm.decontamination import drop_leaks
 from planscope.llm.language_id import UNDETERMINED, fit_languages, identify_languages
@@ -22,8 +23,11 @@ END_ID = 50256
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without text or letters go."""
-    return identify_languages(docs, fit_languages(docs)).where(f"lang_pred != '{UNDETERMINED}'").select(*docs.columns)
+    """Documents in a language; those without text or letters go, and only those if there are no labels to learn from."""
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where(f"lang_pred != '{UNDETERMINED}'").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,5 +20,6 @@ def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Da
         return rows.limit(0)
     chosen = F.lit(False)
     for value, count in counts:
-        chosen |= (F.col(label) == F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1e6 * min(1.0, per_label / count)))
+        share = min(1 << 64, (per_label << 64) // count)  # of all hashes, so that it stays above 0 for any count
+        chosen |= (F.col(label) == F.lit(value)) & (F.xxhash64(key) <= F.lit(share - (1 << 63) - 1))
     return rows.where(chosen)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planscope.llm.language_id import document_languages, fit_languages, identify_languages
+from planscope.llm.samples import labelled_sample
 from planscope.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, term_automaton, window_features
 from planscope.sources.tables import read_table
 from planscope.session import checkpoint_dir
@@ -75,3 +76,9 @@ def test_odd_rows(spark):
     learnt = fit_toxicity(docs, labels)
     assert all(0 <= r.score <= 1 for r in score_toxicity(odd, learnt).collect())
     assert score_toxicity(odd, fit_toxicity(docs.limit(0), labels)).where("predicted = 0").count() == 5
+
+
+def test_sample_of_a_frequent_label(spark):
+    rows = spark.range(8_000_000).select("id", F.when(F.col("id") < 3, "rare").otherwise("frequent").alias("label"))
+    found = {r.label: r["count"] for r in labelled_sample(rows, "id", "label", 7).groupBy("label").count().collect()}
+    assert found["rare"] == 3 and 1 <= found["frequent"] <= 20

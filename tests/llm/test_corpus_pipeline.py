@@ -23,3 +23,9 @@ def test_stages(spark, scratch_dir):
     assert passage not in docs.where("doc_id = 3").first().text and passage in docs.where("doc_id = 2").first().text
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert sorted({r.doc_id for r in packed.collect()}, key=str) == [0, 2, 3, 5, None]
+
+
+def test_unlabelled_documents_stay(spark, scratch_dir):
+    rows = [(i, t, None) for i, t in enumerate(["ein Wort", "été", "", None, "123 !"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, scratch_dir).collect()) == [0, 1]
