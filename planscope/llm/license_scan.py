@@ -7,6 +7,7 @@ wrong size can't reach the threshold, so most are dropped before any comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -72,18 +73,69 @@ TEMPLATES: dict[str, list[str]] = {
 }
 
 
+def _notices(at: np.ndarray, pairs: np.ndarray, times: np.ndarray, size: int, threshold: float) -> list[tuple[int, int]]:
+    """Stretches (first hit, hit after the last) of one run that are each like the template, the likeliest first.
+
+    ``at`` has the places of the run's word pairs, ``times`` how often the template has each of them. Among the
+    stretches that reach the threshold the best is chosen with repeated pairs counted as often as the template has
+    them, so that a notice isn't cut short at a pair that it holds twice.
+    """
+    longest = int((2 - threshold) / threshold * size)
+    total = max(size, int(times[np.unique(pairs, return_index=True)[1]].sum()))
+    order = np.argsort(pairs, kind="stable")
+    place = np.arange(len(pairs))
+
+    def earlier(n: np.ndarray) -> np.ndarray:
+        """The hit with the same pair ``n`` occurrences before each, or -1."""
+        source = place - n[order]
+        same = (source >= 0) & (pairs[order[np.maximum(source, 0)]] == pairs[order])
+        found = np.empty(len(pairs), np.int64)
+        found[order] = np.where(same, order[np.maximum(source, 0)], -1)
+        return found
+
+    once, often = earlier(np.ones(len(pairs), np.int64)), earlier(times)
+    found, open_parts = [], [(0, len(at))]
+    while open_parts:
+        b, e = open_parts.pop()
+        reach = np.minimum(np.searchsorted(at, at[b:e] + longest), e)
+        starts = b + np.flatnonzero(reach - np.arange(b, e) >= threshold / (2 - threshold) * size)
+        best = []
+        width = min(longest, e - b)
+        for some in np.array_split(starts, len(starts) * width // (1 << 20) + 1) if len(starts) else []:
+            hits = some[:, None] + np.arange(width)
+            inside = hits < reach[some - b][:, None]
+            hits = np.minimum(hits, e - 1)
+            span = at[hits] - at[some][:, None] + 1
+            score = 2 * np.cumsum(once[hits] < some[:, None], axis=1) / (span + size)
+            like = 2 * np.cumsum(often[hits] < some[:, None], axis=1) / (span + total)
+            like[~inside | (score < threshold)] = 0
+            last = width - 1 - like[:, ::-1].argmax(axis=1)
+            top = like[np.arange(len(some)), last]
+            best += [(-t, i, i + n + 1) for t, i, n in zip(top.tolist(), some.tolist(), last.tolist()) if t > 0]
+        taken = np.zeros(e - b + 1, bool)
+        for _, i, j in sorted(best, key=lambda x: (x[0], x[1] - x[2], x[1])):
+            if not taken[i - b : j - b].any():
+                taken[i - b : j - b] = True
+                found.append((i, j))
+        if best:  # what overlapped a better one may still hold a notice beside it
+            edges = np.flatnonzero(np.diff(np.concatenate([[True], taken[:-1], [True]]))) + b
+            open_parts += zip(edges[::2].tolist(), edges[1::2].tolist())
+    return found
+
+
 def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, threshold: float = 0.8, gap: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per licence notice: the document's id, ``license``, ``score`` (Dice), ``start_byte`` and ``end_byte`` (UTF-8).
 
     A passage is a run of word pairs that a template has, with at most ``gap``
-    others in between. Case, punctuation and line breaks don't count. Of
+    others in between, or, if the whole run isn't like the template, each stretch of it that is: notices may
+    follow each other directly. Case, punctuation and line breaks don't count. Of
     overlapping passages the one of the highest score stays, then the longest,
-    then the first licence by name. Texts without a notice, empty or null, give no row.
+    then the first licence by name; what another licence's notice leaves of a run is searched again. Texts without a notice, empty or null, give no row.
     """
     names = [(name, text) for name in sorted(templates) for text in templates[name]]
     found = words(*utf8(pa.array([text for _, text in names])), PUNCTUATION)
     at, pairs = shingles(found, 2)
-    entries = np.unique(np.column_stack([pairs, found.doc[at].astype(np.uint64)]), axis=0)
+    entries, repeats = np.unique(np.column_stack([pairs, found.doc[at].astype(np.uint64)]), axis=0, return_counts=True)
     keys, owner = entries[:, 0], entries[:, 1].astype(np.int64)
     known, size = np.unique(keys), np.bincount(owner, minlength=len(names))
     shortest, longest = threshold / (2 - threshold), (2 - threshold) / threshold
@@ -95,8 +147,22 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
             place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
             hit = known[place] == pairs
             at, pairs = at[hit], pairs[hit]
-            rows = []
-            for i, (name, _) in enumerate(names):
+            rows, runs = [], {}
+
+            def score_run(i: int, a: np.ndarray, p: np.ndarray) -> None:
+                """Adds the notices in one run of template ``i``."""
+                span = a[-1] - a[0] + 1
+                whole = 2 * len(np.unique(p)) / (span + size[i])
+                if span <= longest * size[i] and whole >= threshold:
+                    parts = [(0, len(a))]
+                else:
+                    parts = _notices(a, p, repeats[owner == i][np.searchsorted(keys[owner == i], p)], size[i], threshold)
+                for b, e in parts:
+                    n = a[e - 1] - a[b] + 1
+                    heappush(rows, (-2 * len(np.unique(p[b:e])) / (n + size[i]), -n, names[i][0], int(a[b]), int(a[e - 1]) + 2, i))
+                    runs[i, int(a[b]), int(a[e - 1]) + 2] = a[b:e], p[b:e]
+
+            for i in range(len(names)):
                 own = np.isin(pairs, keys[owner == i])
                 a, p = at[own], pairs[own]
                 if not len(a):
@@ -105,19 +171,22 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
                 new[1:] = (np.diff(a) > gap + 1) | (text.doc[a[1:]] != text.doc[a[:-1]])
                 begin = np.flatnonzero(new)
                 end = np.append(begin[1:], len(a))
-                span = a[end - 1] - a[begin] + 1
-                fits = (end - begin >= shortest * size[i]) & (span <= longest * size[i])
-                for b, e, n in zip(begin[fits], end[fits], span[fits]):
-                    score = 2 * len(np.unique(p[b:e])) / (n + size[i])
-                    if score >= threshold:
-                        rows.append((-score, -n, name, text.doc[a[b]], text.start[a[b]], text.stop[a[e - 1] + 1]))
-            best = []
-            taken: dict[int, list] = {}
-            for score, _, name, doc, start, stop in sorted(rows):
-                others = taken.setdefault(doc, [])
-                if all(stop <= s or start >= e for s, e in others):
-                    others.append((start, stop))
-                    best.append((doc, name, -score, start, stop))
+                fits = end - begin >= shortest * size[i]
+                for b, e in zip(begin[fits], end[fits]):
+                    score_run(i, a[b:e], p[b:e])
+            best, taken = [], np.full(len(text.hash), -1)  # the template whose notice has each word
+            while rows:
+                score, _, name, start, stop, i = heappop(rows)
+                others = {names[t][0] for t in np.unique(taken[start:stop]).tolist() if t >= 0}
+                if not others:
+                    taken[start:stop] = i
+                    best.append((text.doc[start], name, -score, text.start[start], text.stop[stop - 1]))
+                elif name not in others:
+                    a, p = runs[i, start, stop]
+                    free = (taken[a] < 0) & (taken[a + 1] < 0)
+                    for part in np.split(np.arange(len(a)), np.flatnonzero(np.diff(free)) + 1):
+                        if free[part[0]] and len(part) >= shortest * size[i]:
+                            score_run(i, a[part], p[part])
             _, offsets = utf8(batch.column("text"))
             doc, name, score, start, stop = zip(*sorted(best)) if best else [()] * 5
             base = offsets[list(doc)] if best else np.zeros(0, np.int64)

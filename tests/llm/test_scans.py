@@ -34,3 +34,17 @@ def test_licenses(spark):
     spans = {r.license: text[r.start_byte : r.end_byte].decode() for r in rows if r.doc_id == 1}
     assert spans == {"CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0", "all-rights-reserved": "All rights reserved"}
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_licenses_next_to_each_other(spark):
+    mit, rights = TEMPLATES["MIT"][2], "All rights reserved."
+    texts = [
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.", f"{rights} {rights}", f"{mit}\n{mit}",
+        "Released under the GNU General Public License, version 3. Licensed under the MIT License.", " ".join([rights] * 5000)]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = [sorted((r.start_byte, r.license, texts[i][r.start_byte : r.end_byte]) for r in found if r.doc_id == i) for i in range(5)]
+    assert [s[1:] for s in spans[0]] == [("MIT", "Licensed under the MIT License"), ("Apache-2.0", "Licensed under the Apache License, Version 2.0")]
+    assert [s[2] for s in spans[1]] == ["All rights reserved"] * 2
+    assert [s[1:] for s in spans[2]] == [("MIT", mit[:-1])] * 2
+    assert [s[1] for s in spans[3]] == ["GPL-3.0", "MIT"]
+    assert len(spans[4]) == 5000
