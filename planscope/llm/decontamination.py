@@ -2,8 +2,9 @@
 
 Both texts are turned into templates: a number, a unit after a number and a name
 become placeholders. Runs of template words that a document shares with an item
-are joined by hash, and what filled the placeholders must correspond one to one,
-since a question given new parameters changes each of them throughout.
+are joined by hash, and what filled the placeholders must correspond,
+since a question given new parameters changes each of them throughout. Runs that are mostly
+placeholders say little as templates, so they are joined by their original words.
 """
 from __future__ import annotations
 
@@ -67,9 +68,10 @@ def template(texts: pa.Array):
 
 
 def _windows(table: DataFrame, sizes: list[int], known: np.ndarray | None) -> DataFrame:
-    """(id, size, window, place, slots, n): runs of template words, ``known`` ones only if given; ``n`` is the text's count.
+    """(id, window, place, slots, plain, n, n_plain): runs of template words, ``known`` ones only if given.
 
-    A text with fewer words than the largest size has one run, all of it.
+    ``plain`` runs have more plain words than placeholders; others are hashed with what fills these.
+    ``n`` and ``n_plain`` are the text's counts of all and of plain runs. A text with fewer words than the largest size has one run, all of it.
     """
     shared = table.sparkSession.sparkContext.broadcast(known)
     largest = max(sizes)
@@ -83,20 +85,31 @@ def _windows(table: DataFrame, sizes: list[int], known: np.ndarray | None) -> Da
                 if known is None and size < largest:
                     own = total[found.doc[at]] == size
                     at, window = at[own], window[own]
-                plain = np.concatenate([[0], np.cumsum(slots == 0)])
-                use = 2 * (plain[at + size] - plain[at]) > size
+                words_before = np.concatenate([[0], np.cumsum(slots == 0)])
+                plain = 2 * (words_before[at + size] - words_before[at]) > size
+                places, original = shingles(found._replace(hash=np.where(slots > 0, slots, found.hash)), size)
+                window = np.where(plain, window, original[np.searchsorted(places, at)]) if len(at) else window
+                n_plain = np.bincount(found.doc[at], plain, minlength=batch.num_rows).astype(np.int64)
                 if shared.value is not None:
-                    use &= passes(shared.value, window)
-                at, window = at[use], window[use]
+                    use = passes(shared.value, window)
+                    at, window, plain = at[use], window[use], plain[use]
                 filled = slots.view(np.int64)[at[:, None] + np.arange(size)]
                 heads = np.searchsorted(found.doc, found.doc[at])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(found.doc[at])), pa.array(window.view(np.int64)), pa.array(at - heads),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, filled.size + 1, size), pa.int32()), pa.array(filled.ravel())), pa.array(total[found.doc[at]] - size + 1)],
-                    names=["id", "window", "place", "slots", "n"])
+                     pa.ListArray.from_arrays(pa.array(np.arange(0, filled.size + 1, size), pa.int32()), pa.array(filled.ravel())), pa.array(plain), pa.array(total[found.doc[at]] - size + 1), pa.array(n_plain[found.doc[at]])],
+                    names=["id", "window", "place", "slots", "plain", "n", "n_plain"])
 
     kind = table.schema["id"].dataType.simpleString()
-    return table.mapInArrow(find, f"id {kind}, window long, place long, slots array<long>, n long")
+    return table.mapInArrow(find, f"id {kind}, window long, place long, slots array<long>, plain boolean, n long, n_plain long")
+
+
+def _consistent(windows: list[dict]) -> tuple[list[int], list[int], int]:
+    """Places of all and of plain windows of one alignment, and how many fillings are replaced; nothing if they don't correspond one to one."""
+    fillings = {(s, d) for w in windows for s, d in zip(w["slots"], w["doc_slots"]) if s}
+    if not len(fillings) == len({s for s, _ in fillings}) == len({d for _, d in fillings}):
+        return [], [], 0
+    return sorted({w["place"] for w in windows}), sorted({w["place"] for w in windows if w["plain"]}), sum(s != d for s, d in fillings)
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = 5, min_share: float = 0.5, doc_id: str = "doc_id", item_id: str = "item_id") -> DataFrame:
@@ -104,9 +117,10 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = 5, min_shar
 
     ``share`` of the item's windows (runs of ``window`` template words) are in
     the document, at least ``min_share``; ``changed`` counts the different
-    fillings that the document replaces, so 0 means a verbatim copy. At each alignment of
+    fillings that the document replaces, so 0 means that those windows are verbatim. At each alignment of
     the two texts, equal fillings must stay equal and different ones different,
-    or its windows don't count. An item of fewer words is one window. Null and
+    or its windows don't count. Windows that are mostly placeholders match verbatim only, so an item
+    with at least ``window`` others may also reach its share by those alone. An item of fewer words is one window. Null and
     empty texts match nothing; a repeated id counts as one text.
 
     Documents are read once and not shuffled: a filter of fixed size with all
@@ -120,16 +134,22 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = 5, min_shar
 
     seen = _windows(docs.select(F.col(doc_id).alias("id"), "text"), sizes, known)
     pairs = seen.select(F.col("id").alias("doc"), "window", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots")).join(
-        wanted.select(F.col("id").alias("item"), "window", "place", "slots", "n"), "window")
-    # What fills each placeholder, item and document side by side.
-    both = F.filter(F.arrays_zip("slots", "doc_slots"), lambda x: x["slots"] != 0)
-    aligned = pairs.groupBy("doc", "item", "n", (F.col("doc_place") - F.col("place")).alias("shift")).agg(
-        F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set(both))).alias("fillings"))
-    one_to_one = ((F.size("fillings") == F.size(F.array_distinct("fillings.slots"))) & (F.size("fillings") == F.size(F.array_distinct("fillings.doc_slots"))))
-    found = aligned.where(one_to_one).groupBy("doc", "item", "n").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
-        F.max_by(F.size(F.filter("fillings", lambda x: x["slots"] != x["doc_slots"])), F.size("places")).alias("changed"))
-    share = F.col("windows") / F.col("n")
+        wanted.select(F.col("id").alias("item"), "window", "place", "slots", "plain", "n", "n_plain"), "window")
+    aligned = pairs.groupBy("doc", "item", "n", "n_plain", (F.col("doc_place") - F.col("place")).alias("shift")).agg(
+        F.collect_set(F.struct("place", "plain", "slots", "doc_slots")).alias("windows"))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, plain, changed = zip(*map(_consistent, batch.column("windows").to_pylist())) if batch.num_rows else [()] * 3
+            kept = ["doc", "item", "n", "n_plain"]
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, pa.array(places, pa.list_(pa.int64())), pa.array(plain, pa.list_(pa.int64())), pa.array(changed, pa.int64())], names=[*kept, "places", "plain", "changed"])
+
+    kinds = {f.name: f.dataType.simpleString() for f in aligned.schema}
+    matched = aligned.mapInArrow(match, f"doc {kinds['doc']}, item {kinds['item']}, n long, n_plain long, places array<long>, plain array<long>, changed long")
+    count = lambda column: F.size(F.array_distinct(F.flatten(F.collect_list(column))))
+    found = matched.groupBy("doc", "item", "n", "n_plain").agg(
+        count("places").alias("windows"), count("plain").alias("plain"), F.max_by("changed", F.size("places")).cast("int").alias("changed"))
+    share = F.greatest(F.col("windows") / F.col("n"), F.when(F.col("n_plain") >= window, F.col("plain") / F.col("n_plain")))
     return found.where(share >= min_share).select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), share.alias("share"), "changed")
 
 

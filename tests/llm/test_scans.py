@@ -22,6 +22,15 @@ def test_leaks(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_of_items_rich_in_numbers(spark):
+    car = "A car drives 60 km in 2 hours, then 30 km in 1 hour. How far does it go in total?"
+    short = "Add 3 km, 5 km and 7 km."
+    docs = [car, car.replace("60", "80").replace("30", "45"), short, short.replace("5", "6").replace("7", "8"), "So how far does it go in total?"]
+    items = spark.createDataFrame([(1, car), (2, short)], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(0, 1, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_licenses(spark):
     mit = TEMPLATES["MIT"][2]
     docs = spark.createDataFrame([
