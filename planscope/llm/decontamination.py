@@ -8,6 +8,7 @@ placeholders say little as templates, so they are joined by their original words
 """
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ _UNIT_HASHES = _hashes(UNITS)
 
 
 def template(texts: pa.Array):
-    """Template words of all texts, and what stands in each placeholder (0 for a plain word).
+    """Template words of all texts, and what stands in each placeholder (0 for a plain word; the last two bits are its kind).
 
     A number starts with a digit; a unit is a word of ``UNITS`` after a number; a
     name is a capitalised word inside a sentence. Neighbouring numbers, and
@@ -64,7 +65,7 @@ def template(texts: pa.Array):
     keep = np.flatnonzero(begins)
     kind, values = kind[keep], mix(np.add.reduceat(found.hash, keep))
     found = found._replace(doc=found.doc[keep], start=found.start[keep], stop=found.stop[keep], hash=np.where(kind > 0, _PLACEHOLDER[kind], found.hash[keep]))
-    return found, np.where(kind > 0, values, np.uint64(0))
+    return found, np.where(kind > 0, values & ~np.uint64(3) | kind.astype(np.uint64), np.uint64(0))
 
 
 def _windows(table: DataFrame, sizes: list[int], known: np.ndarray | None) -> DataFrame:
@@ -105,11 +106,22 @@ def _windows(table: DataFrame, sizes: list[int], known: np.ndarray | None) -> Da
 
 
 def _consistent(windows: list[dict]) -> tuple[list[int], list[int], int]:
-    """Places of all and of plain windows of one alignment, and how many fillings are replaced; nothing if they don't correspond one to one."""
-    fillings = {(s, d) for w in windows for s, d in zip(w["slots"], w["doc_slots"]) if s}
-    if not len(fillings) == len({s for s, _ in fillings}) == len({d for _, d in fillings}):
-        return [], [], 0
-    return sorted({w["place"] for w in windows}), sorted({w["place"] for w in windows if w["plain"]}), sum(s != d for s, d in fillings)
+    """Places of all and of plain windows whose fillings correspond in one alignment, and how many fillings are replaced.
+
+    Each filling of the item has the replacement that it has most often. Different
+    numbers may become equal, but different names or units may not.
+    """
+    pairs = [[(i, s, d) for i, (s, d) in enumerate(zip(w["slots"], w["doc_slots"]), w["place"]) if s] for w in windows]
+    votes = Counter((s, d) for _, s, d in {p for ps in pairs for p in ps})
+    replaced: dict[int, int] = {}
+    used = set()
+    for (s, d), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0][0] != v[0][1], v[0])):
+        if s not in replaced and (s & 3 == NUMBER or d not in used):
+            replaced[s] = d
+            used.add(d)
+    kept = [(w, ps) for w, ps in zip(windows, pairs) if all(replaced.get(s) == d for _, s, d in ps)]
+    changed = {s for _, ps in kept for _, s, d in ps if s != d}
+    return sorted({w["place"] for w, _ in kept}), sorted({w["place"] for w, _ in kept if w["plain"]}), len(changed)
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = 5, min_share: float = 0.5, doc_id: str = "doc_id", item_id: str = "item_id") -> DataFrame:
@@ -118,8 +130,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, window: int = 5, min_shar
     ``share`` of the item's windows (runs of ``window`` template words) are in
     the document, at least ``min_share``; ``changed`` counts the different
     fillings that the document replaces, so 0 means that those windows are verbatim. At each alignment of
-    the two texts, equal fillings must stay equal and different ones different,
-    or its windows don't count. Windows that are mostly placeholders match verbatim only, so an item
+    the two texts, equal fillings must stay equal and different names and units different;
+    windows in which they don't are left out. Windows that are mostly placeholders match verbatim only, so an item
     with at least ``window`` others may also reach its share by those alone. An item of fewer words is one window. Null and
     empty texts match nothing; a repeated id counts as one text.
 

@@ -8,16 +8,17 @@ ITEM = "A train leaves for Paris with 120 people and after 3 hours another train
 def test_leaks(spark):
     items = spark.createDataFrame([(1, ITEM, 0), (2, "What colour is grass?", 0), (3, None, 0), (4, "", 0), (1, ITEM, 0)], "item_id long, text string, doc_id int")
     other = ITEM.replace("Paris", "New York").replace("120", "7,300").replace("45", "99.5").replace("hours", "days")
-    mixed = ITEM.replace("Paris", "Rome", 1).replace("120", "45")
+    mixed = ITEM.replace("Paris", "Rome", 1).replace("120", "45")  # a copy but for two windows around "Rome"; three others are at the second train
     docs = spark.createDataFrame([
         (10, "Once upon a time. " + ITEM + " The end.", 0), (11, "It was late. " + other + " So it goes.", 0), (12, mixed, 0),
         (13, "a train leaves for the coast", 0), (14, None, 0), (15, "", 0), (16, "so, what colour is grass really", 0), (None, ITEM, 0), (10, ITEM, 0),
         (17, "filler words here " * 30000 + ITEM, 0)], "doc_id long, text string, item_id int")
     found = {(r.doc_id, r.item_id): r for r in benchmark_leaks(docs, items).collect()}
-    assert sorted(found, key=str) == [(10, 1), (11, 1), (16, 2), (17, 1), (None, 1)]
+    assert sorted(found, key=str) == [(10, 1), (11, 1), (12, 1), (16, 2), (17, 1), (None, 1)]
     assert found[10, 1].changed == 0 and found[10, 1].share == 1.0
     assert found[11, 1].changed == 4
-    assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == [12, 13, 14, 15]
+    assert found[12, 1].changed == 1 and found[12, 1].share == 19 / 21
+    assert sorted(r.doc_id for r in drop_leaks(docs, items).collect()) == [13, 14, 15]
     assert benchmark_leaks(docs.limit(0), items).count() == 0
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
@@ -31,6 +32,17 @@ def test_leaks_of_items_rich_in_numbers(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in found.collect()) == [(0, 1, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
 
 
+def test_leaks_with_conflicting_fillings(spark):
+    pens = "In the shop there are 3 pens and also 5 cups on the table. How many things are there on the table?"
+    names = "Every day the baker Anna meets the old teacher Berta. Who of the two is older if Anna is as old as the sister of Berta?"
+    swapped = "Every day the baker Carla meets the old teacher Carla. Who of the two is older if Dora is as old as the sister of Emma?"
+    docs = [pens.replace("3", "4").replace("5", "4"), names.replace("Anna", "Anan", 1), swapped]
+    items = spark.createDataFrame([(1, pens), (2, names)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), items).collect()}
+    assert found[0, 1] == 1.0 and 0.5 < found[1, 2] < 1
+    assert found.get((2, 2), 0) < found[1, 2]
+
+
 def test_licenses(spark):
     mit = TEMPLATES["MIT"][2]
     docs = spark.createDataFrame([
