@@ -2,8 +2,8 @@
 
 Sorting every suffix of a corpus is more than is needed to find strings of one length that repeat. As in induced
 sorting, only sample suffixes are sorted as text: in each window of ``length`` bytes the one whose first bytes have
-the least hash, so that equal windows have the same sample. Spark deals these suffixes to partitions by their first
-bytes and sorts them, on disk where memory is short. The order of all other suffixes is induced: that of the suffixes
+the least hash, so that equal windows have the same sample. Samples whose first bytes occur once can't repeat and go.
+Spark deals the others to partitions by their first bytes and sorts them, on disk where memory is short. The order of all other suffixes is induced: that of the suffixes
 ``d`` bytes before their samples follows from the order ``d - 1`` bytes before by one stable sort of single bytes.
 Common prefixes, carried from the sorted samples, tell which neighbours agree over the whole length.
 """
@@ -19,14 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planscope.llm.text_arrays import mix, powers, slices, utf8
+from planscope.session import shared_folder
 from planscope.sources.tables import read_table
 
-_LEAD = 16  # first bytes of a suffix, whose hash chooses samples
 _BLOCK = 20  # bits of a position: windows are handled in blocks of 1 MB, however long a text is
 _PART = 4  # windows per row where very many suffixes begin alike
+_CROWD = 50000  # suffixes that begin alike are very many from here on
 _ROWS = 1 << 16  # suffixes that are induced together, more only where they begin alike
 
 
+def _lead(length: int) -> int:
+    """How many first bytes of a suffix choose the samples: a power of two, a fifth to two fifths of ``length``."""
+    return 1 << (2 * length // 5).bit_length() - 1
+
+
 class Samples(NamedTuple):
     """Sample suffixes of one block of bytes, and the windows that each stands for."""
 
@@ -42,11 +48,11 @@ def sample_suffixes(data: np.ndarray, ends: np.ndarray, length: int) -> Samples:
     if n <= 0:
         return Samples(*np.zeros((3, 0), np.int64), np.zeros(0, np.uint64))
     value, size = data.astype(np.uint64) + np.uint64(1), 1
-    while size < _LEAD:
+    while size < _lead(length):
         value, size = value[:-size] * powers(size + 1)[size] + value[size:], 2 * size
     value = mix(value)
     place = np.uint64((2 << _BLOCK) - 1)
-    least, size, width = (value & ~place) | np.arange(len(value), dtype=np.uint64), 1, length - _LEAD + 1
+    least, size, width = (value & ~place) | np.arange(len(value), dtype=np.uint64), 1, length - _lead(length) + 1
     while 2 * size <= width:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
     least = np.minimum(least[:n], least[width - size : width - size + n])
@@ -92,9 +98,11 @@ def _suffixes(batch: pa.RecordBatch, length: int, crowded: np.ndarray) -> Iterat
         values = batch.column(column)
         other[1:] &= pc.equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
     text = np.cumsum(np.concatenate([[True], ~other[1:]]))
+    shared = np.unique(batch.column("keys").flatten().to_numpy()).view(np.uint64)
     for begin in range(0, len(data), 1 << _BLOCK):
         block = slice(begin, begin + (1 << _BLOCK) + length - 1)
-        found = _parts(sample_suffixes(data[block], ends[block] - begin, length), data[block], length, crowded)
+        found = sample_suffixes(data[block], ends[block] - begin, length)
+        found = _parts(Samples(*(x[np.isin(found.key, shared)] for x in found)), data[block], length, crowded)
         at, first, last = found.at + begin, found.first + begin, found.last + begin
         step = max(1, (16 << 20) // (2 * length))
         for some in (slice(i, i + step) for i in range(0, len(at), step)):
@@ -188,21 +196,33 @@ def repeated_stretches(docs: DataFrame, length: int = 100, id_column: str = "doc
     row. Repeated rows count as one text; different texts of one id are compared in the order of their hashes. Rows
     without an id or text aren't compared.
     """
-    if length <= _LEAD:
-        raise ValueError(f"length must be above {_LEAD}")
+    if length < 10:
+        raise ValueError("length must be at least 10")
+    spark, folder = docs.sparkSession, shared_folder(docs.sparkSession, "suffixes")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash")).where(F.octet_length("text") >= length).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
-    suffixes = f"id {kind}, text_hash long, at long, key long, before binary, after binary, stop long"
-
-    def sample(crowded: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text", 1 << 20):
-                yield from _suffixes(batch, length, crowded)
-        return run
 
-    # A part of the texts shows which suffixes begin like very many others. This only balances partitions.
-    counts = texts.where("text_hash % 16 = 0").mapInArrow(sample(np.zeros(0, np.uint64)), suffixes).where("after is not null").groupBy("key").count()
-    crowded = np.array([r.key for r in counts.where("count >= 2000").orderBy(F.desc("count")).limit(5000).collect()], np.int64).view(np.uint64)
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            data, offsets = utf8(batch.column("text"))
+            ends = np.repeat(offsets[1:], np.diff(offsets))
+            for begin in range(0, len(data), 1 << _BLOCK):
+                block = slice(begin, begin + (1 << _BLOCK) + length - 1)
+                found = sample_suffixes(data[block], ends[block] - begin, length)
+                doc = np.searchsorted(offsets, found.at + begin, side="right") - 1
+                yield pa.RecordBatch.from_arrays([pa.array(found.key.view(np.int64)), batch.column("text_hash").take(pa.array(doc))], names=["key", "text_hash"])
+
+    texts.select("text", "text_hash").mapInArrow(sample, "key long, text_hash long").write.parquet(f"{folder}/samples")
+    samples = spark.read.parquet(f"{folder}/samples")
+    samples.groupBy("key").count().where("count > 1").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    # Suffixes that begin like very many others are dealt by more of their bytes. This only balances partitions.
+    crowded = np.array([r.key for r in shared.where(F.col("count") >= _CROWD).orderBy(F.desc("count")).limit(5000).collect()], np.int64).view(np.uint64)
+    keys = samples.join(shared, "key").groupBy("text_hash").agg(F.collect_set("key").alias("keys"))
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            yield from _suffixes(batch, length, crowded)
 
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, enough = [], _ROWS
@@ -221,7 +241,8 @@ def repeated_stretches(docs: DataFrame, length: int = 100, id_column: str = "doc
         if sum(b.num_rows for b in waiting):
             yield _repeats(pa.Table.from_batches(waiting), length)
 
-    dealt = texts.mapInArrow(sample(crowded), suffixes).repartition("key").sortWithinPartitions("key", "after")
+    sorted_columns = f"id {kind}, text_hash long, at long, key long, before binary, after binary, stop long"
+    dealt = texts.join(keys, "text_hash").mapInArrow(suffixes, sorted_columns).repartition("key").sortWithinPartitions("key", "after")
     found = dealt.mapInArrow(induce, f"id {kind}, text_hash long, start long, stop long")
     return found.groupBy(F.col("id").alias(id_column), "text_hash").agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
 

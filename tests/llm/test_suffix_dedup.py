@@ -47,9 +47,9 @@ def test_crowded_suffixes():
     """The same result when all samples stand for few windows each."""
     texts = made_up_texts(np.random.default_rng(4))
     data = [t.encode() for t in texts if t]
-    batch = pa.RecordBatch.from_pydict({"id": list(range(len(data))), "text_hash": [0] * len(data), "text": [d.decode() for d in data]})
-    keys = np.concatenate([suffix_dedup.sample_suffixes(np.frombuffer(d, np.uint8), np.full(len(d), len(d)), 40).key for d in data])
-    rows = pa.Table.from_batches(suffix_dedup._suffixes(batch, 40, keys))
+    keys = [suffix_dedup.sample_suffixes(np.frombuffer(d, np.uint8), np.full(len(d), len(d)), 40).key for d in data]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(data))), "text_hash": [0] * len(data), "text": [d.decode() for d in data], "keys": [k.view(np.int64) for k in keys]})
+    rows = pa.Table.from_batches(suffix_dedup._suffixes(batch, 40, np.concatenate(keys)))
     spans = {(i, s, e) for i, s, e, a in zip(*(rows.column(c).to_pylist() for c in ("id", "at", "stop", "after"))) if a is None}
     rest = rows.filter(pc.is_valid(rows.column("after"))).sort_by([("key", "ascending"), ("after", "ascending")])
     more = suffix_dedup._repeats(rest, 40)
