@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planscope.llm.text_arrays import mix, powers, slices, utf8
@@ -24,7 +24,7 @@ from planscope.sources.tables import read_table
 
 _BLOCK = 20  # bits of a position: windows are handled in blocks of 1 MB, however long a text is
 _PART = 4  # windows per row where very many suffixes begin alike
-_CROWD = 50000  # suffixes that begin alike are very many from here on
+_CROWD = 20000  # suffixes that begin alike are very many from here on
 _ROWS = 1 << 16  # suffixes that are induced together, more only where they begin alike
 
 
@@ -210,15 +210,21 @@ def repeated_stretches(docs: DataFrame, length: int = 100, id_column: str = "doc
                 block = slice(begin, begin + (1 << _BLOCK) + length - 1)
                 found = sample_suffixes(data[block], ends[block] - begin, length)
                 doc = np.searchsorted(offsets, found.at + begin, side="right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(found.key.view(np.int64)), batch.column("text_hash").take(pa.array(doc))], names=["key", "text_hash"])
-
-    texts.select("text", "text_hash").mapInArrow(sample, "key long, text_hash long").write.parquet(f"{folder}/samples")
-    samples = spark.read.parquet(f"{folder}/samples")
-    samples.groupBy("key").count().where("count > 1").write.parquet(f"{folder}/shared")
+                pairs = pa.table({"key": found.key.view(np.int64), "text_hash": batch.column("text_hash").take(pa.array(doc))})
+                pairs = pairs.group_by(["key", "text_hash"], use_threads=False).aggregate([([], "count_all")])
+                twice = pairs.filter(pc.greater(pairs.column("count_all"), 1))
+                for part in (pairs, twice):
+                    yield from part.select(["key", "text_hash"]).to_batches()
+
+    # Only samples that begin like another one go on: at most two a text and block, since more of them tell nothing new.
+    alike = Window.partitionBy("key").orderBy("text_hash")
+    samples = texts.select("text", "text_hash").mapInArrow(sample, "key long, text_hash long")
+    samples = samples.select("key", "text_hash", F.row_number().over(alike).alias("place"), F.lead("key").over(alike).alias("next"))
+    samples.where("place > 1 or next is not null").select("key", "text_hash", "place").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     # Suffixes that begin like very many others are dealt by more of their bytes. This only balances partitions.
-    crowded = np.array([r.key for r in shared.where(F.col("count") >= _CROWD).orderBy(F.desc("count")).limit(5000).collect()], np.int64).view(np.uint64)
-    keys = samples.join(shared, "key").groupBy("text_hash").agg(F.collect_set("key").alias("keys"))
+    crowded = np.array([r.key for r in shared.where(F.col("place") == _CROWD).limit(5000).collect()], np.int64).view(np.uint64)
+    keys = shared.groupBy("text_hash").agg(F.collect_set("key").alias("keys"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
