@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from planscope.llm.text_arrays import mix, powers, slices, utf8
+from planscope.llm.text_arrays import cut, mix, powers, slices, utf8
 from planscope.session import shared_folder
 from planscope.sources.tables import read_table
 
@@ -62,14 +62,6 @@ def sample_suffixes(data: np.ndarray, ends: np.ndarray, length: int) -> Samples:
     return Samples(at[new], window[new], window[np.append(new[1:], len(at)) - 1] if len(at) else window, value[at[new]])
 
 
-def _cut(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
-    """The bytes between each start and stop, as a binary column."""
-    size = stop - start
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)
-    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[place])])
-
-
 def _parts(found: Samples, data: np.ndarray, length: int, crowded: np.ndarray) -> Samples:
     """Samples that begin like very many others stand for few windows each, and go by almost all the bytes of these."""
     split = np.isin(found.key, crowded)
@@ -108,12 +100,12 @@ def _suffixes(batch: pa.RecordBatch, length: int, crowded: np.ndarray) -> Iterat
         for some in (slice(i, i + step) for i in range(0, len(at), step)):
             a, start, stop = at[some], first[some], last[some] + length
             doc = np.searchsorted(offsets, a, side="right") - 1
-            same = _cut(data, start, stop).dictionary_encode().indices.to_numpy()
+            same = cut(data, start, stop).dictionary_encode().indices.to_numpy()
             _, earliest = np.unique(same, return_index=True)
             earliest = earliest[same]
             copy = (text[doc] != text[doc[earliest]]) | (a - offsets[doc] != (a - offsets[doc])[earliest])
             kept = np.flatnonzero(earliest == np.arange(len(a)))
-            yield _rows(batch, doc[kept], (a - offsets[doc])[kept], found.key[some][kept], _cut(data, start[kept], a[kept]), _cut(data, a[kept], stop[kept]), None)
+            yield _rows(batch, doc[kept], (a - offsets[doc])[kept], found.key[some][kept], cut(data, start[kept], a[kept]), cut(data, a[kept], stop[kept]), None)
             known = np.flatnonzero(copy)
             if len(known):
                 new = np.concatenate([[True], (doc[known][1:] != doc[known][:-1]) | (start[known][1:] > stop[known][:-1])])
@@ -264,7 +256,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     joined = texts.join(stretches, (F.col("id") == F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash")), "left").select("id", "text", "stretches")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             data, offsets = utf8(batch.column("text"))
             found = batch.column("stretches")
@@ -282,7 +274,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(np.diff(x)) for x in (offsets, total, heads)), kept], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
+    return joined.mapInArrow(remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
 
 
 def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

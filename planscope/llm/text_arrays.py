@@ -76,6 +76,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, ends - ends[0]
 
 
+def cut(data: np.ndarray, start: np.ndarray, stop: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """The bytes between each start and stop, as a binary or string column."""
+    size = stop - start
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)
+    return pa.Array.from_buffers(kind, len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[place])])
+
+
 class Words(NamedTuple):
     """One entry per word, in text order."""
 
