@@ -183,8 +183,14 @@ def phrases(docs: DataFrame, least: int = 10, text_column: str = "text", lang_co
     return found.join(totals, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
+def highest(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` phrases of each language with the highest score, then occurrences, then the first by their bytes; with their ``rank``."""
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part = F.pmod(F.xxhash64("phrase"), F.lit(32))  # so that no task ranks all phrases of a large language
+    some = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= k)
+    return some.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= k)
+
+
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words hold together most."""
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = phrases(read_table(spark, data_dir, "documents")).withColumn("rank", F.row_number().over(best)).where("rank <= 2000")
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    return highest(phrases(read_table(spark, data_dir, "documents")), 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -28,7 +28,7 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 DIMENSIONS = 4096
-_ROWS = 1024
+_ROWS = 128  # texts profiled at once
 
 
 def letter_profiles(texts: pa.Array) -> np.ndarray:

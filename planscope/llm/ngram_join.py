@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planscope.llm.hash_filter import hash_filter, passes
-from planscope.llm.text_arrays import mix, shingles, slices, utf8, words
+from planscope.llm.text_arrays import mix, shingles, slices, unused_name, utf8, words
 from planscope.operators.graph import connected
 from planscope.session import checkpoint_dir, shared_folder
 from planscope.sources.tables import read_table
@@ -221,12 +221,13 @@ def keep_one_of_each_group(docs: DataFrame, k: int = 5, percent: int = 80) -> Da
     """
     groups = similar_groups(docs, k, percent)
     first = groups.where("component is not null").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
-    kept = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_kept")).distinct()
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    text_hash, kept_id, kept_hash = (unused_name(docs.columns, stem) for stem in ("text_hash", "kept_id", "kept_hash"))
+    kept = first.select(F.col("first.doc_id").alias(kept_id), F.col("first.text_hash").alias(kept_hash)).distinct()
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
     grouped = hashed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     alone = hashed.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    chosen = grouped.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "_hash"])
-    return chosen.unionByName(alone).drop("_hash")
+    chosen = grouped.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(text_hash) == F.col(kept_hash)), "left_semi").dropDuplicates(["doc_id", text_hash])
+    return chosen.unionByName(alone).drop(text_hash)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4 << 20, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 1 << 20, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``max_bytes`` of text; a longer text gets a batch of its own."""
     for batch in batches:
         if not batch.num_rows:
@@ -84,6 +84,14 @@ def cut(data: np.ndarray, start: np.ndarray, stop: np.ndarray, kind: pa.DataType
     return pa.Array.from_buffers(kind, len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[place])])
 
 
+def unused_name(columns: Iterable[str], stem: str) -> str:
+    """``stem``, lengthened until no column has the name in any case."""
+    taken = {c.lower() for c in columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 class Words(NamedTuple):
     """One entry per word, in text order."""
 

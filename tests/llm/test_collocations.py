@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from planscope.llm.collocations import Numbering, phrases
+from planscope.llm.collocations import Numbering, highest, phrases
 from planscope.llm.counting_filter import merge, pack, unpack
 
 
@@ -67,4 +67,6 @@ def test_against_plain_counting(spark):
     assert found.columns == ["lang", "phrase", "a", "l", "r", "n", "score"]
     expected = count_all(rows, 5)
     assert len(expected) > 50 and sorted(map(tuple, found.collect())) == expected
+    ranked = [(p, r) for lang in ("de", "en", "und") for r, p in enumerate(sorted((p for p in expected if p[0] == lang), key=lambda p: (-p[6], -p[2], p[1].encode()))[:9], 1)]
+    assert sorted(((*r[:7],), r["rank"]) for r in highest(found, 9).collect()) == sorted(ranked)
     assert phrases(spark.createDataFrame([], "lang string, text string")).count() == 0

@@ -29,3 +29,20 @@ def test_unlabelled_documents_stay(spark, scratch_dir):
     rows = [(i, t, None) for i, t in enumerate(["ein Wort", "été", "", None, "123 !"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, docs, scratch_dir).collect()) == [0, 1]
+
+
+def test_odd_columns_and_no_documents(spark, scratch_dir):
+    """Columns named like those that stages add for themselves pass unchanged, and no documents give none."""
+    names = ["_id", "_hash", "text_hash", "kept_id", "found_id", "spans", "id", "lang_pred"]
+    passage = " ".join(f"wort{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(70))
+    rows = [(i, t, "de", *[f"{n}{i}" for n in names]) for i, t in enumerate([passage + " eins zwei", " ".join(f"davor{chr(97 + i)}" for i in range(25)) + " " + passage, "ein kurzer Satz"])]
+    schema = "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names)
+    spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs, empty = spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        for folder, table in (("some", docs), ("none", empty)):
+            stage(spark, table, scratch_dir).write.parquet(f"{scratch_dir}/{folder}{i}")
+        docs, empty = (spark.read.parquet(f"{scratch_dir}/{folder}{i}") for folder in ("some", "none"))
+        assert docs.schema.names == empty.schema.names == ["doc_id", "text", "lang", *names] and not empty.count()
+    assert sorted((r.doc_id, *r[3:]) for r in docs.collect()) == [(r[0], *r[3:]) for r in rows]
+    assert corpus_pipeline.packed(spark, empty, scratch_dir).count() == 0
