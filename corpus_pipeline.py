@@ -15,6 +15,7 @@ from planscope.llm.language_id import UNDETERMINED, fit_languages, identify_lang
 from planscope.llm.ngram_join import keep_one_of_each_group
 from planscope.llm.passage_dedup import cut_passages, repeated_passages
 from planscope.llm.sequence_packing import pack_sequences
+from planscope.llm.text_arrays import unused_name
 from planscope.session import shared_folder
 from planscope.sources.tables import read_table
 
@@ -27,7 +28,9 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).where(f"lang_pred != '{UNDETERMINED}'").select(*docs.columns)
+    own = {c: unused_name(docs.columns, f"own_{c}") for c in docs.columns if c.lower() in ("lang_pred", "lang_score")}
+    found = identify_languages(docs.withColumnsRenamed(own), model).where(f"lang_pred != '{UNDETERMINED}'")
+    return found.select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
