@@ -21,8 +21,13 @@ def _as_col(x: Column | str) -> Column:
 
 
 def get(v: Column | str, key: str) -> Column:
-    """Sub-value ``v[key]`` as VARIANT; SQL NULL when absent or ``v`` is no object."""
-    return F.try_variant_get(_as_col(v), f"$['{key}']", "variant")
+    """Sub-value ``v[key]`` as VARIANT; SQL NULL when absent or ``v`` is no object.
+
+    Paths can't name every key; the others are looked up in the object's map.
+    """
+    if key and "'" not in key and "?" not in key:
+        return F.try_variant_get(_as_col(v), f"$['{key}']", "variant")
+    return F.try_variant_get(_as_col(v), "$", "map<string,variant>")[key]
 
 
 def _scalar_type(x: Column) -> Column:
@@ -132,19 +137,3 @@ def json_type(x: Column) -> Column:
         .when(t.startswith("OBJECT"), F.lit("object"))
         .otherwise(F.lit("number"))
     )
-
-
-def json_text(x: Column) -> Column:
-    """The value as JSON text; NULL when absent or JSON null."""
-    return F.when(x.isNotNull() & ~F.is_variant_null(x), F.to_json(x))
-
-
-def parse_object(body: Column | str) -> Column:
-    """Parse text that holds exactly one JSON object; NULL otherwise.
-
-    ``try_parse_json`` accepts trailing text after a complete value, so the
-    body, less trailing JSON white space, must also end with the closing brace.
-    """
-    b = _as_col(body)
-    v = F.try_parse_json(b)
-    return F.when(is_object(v) & F.endswith(F.rtrim(b, F.lit(" \t\n\r")), F.lit("}")), v)

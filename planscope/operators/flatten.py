@@ -125,9 +125,18 @@ def plan_column(p: Column, key: str, kind: str) -> Column:
 
 
 def plans_columns(p: Column, columns: Sequence[tuple[str, str]] = PLAN_COLUMNS) -> list[Column]:
-    """One column per plan key; keys named like a request column, as ``state``, get the prefix ``plan_``."""
-    taken = {*COLLECTION, "position"}
-    return [plan_column(p, k, t).alias(f"plan_{k}" if k in taken else k) for k, t in columns]
+    """One column per plan key, named like it.
+
+    Keys named like a request column, as ``state``, get the prefix ``plan_``, and underscores if that is a key too.
+    """
+    taken, names = {*COLLECTION, "position"}, {k for k, _ in columns}
+    result = []
+    for key, kind in columns:
+        name = f"plan_{key}" if key in taken else key
+        while name != key and name in names:
+            name += "_"
+        result.append(plan_column(p, key, kind).alias(name))
+    return result
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:

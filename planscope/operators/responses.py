@@ -16,14 +16,13 @@ Vocabulary used across the package:
 Group keys always treat a null zipcode as one value (Spark groups and window
 partitions do); joins on these keys use null-safe equality.
 
-Every function here is narrow (no shuffle) except :func:`pick_pages`,
-:func:`one_per_response` and :func:`latest_versions`, which shuffle once on
-their key. Callers project the body down to the fields they need *before*
+Every function here is narrow (no shuffle) except :func:`pick_pages` and
+:func:`one_per_response`, which shuffle once on their key. Callers project the body down to the fields they need *before*
 those calls so only narrow columns cross the shuffle.
 """
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,18 +115,3 @@ def explode_plans(df: DataFrame, plans_col: str = "plans", out: str = "plan") ->
 def version_order() -> Column:
     """Sort key of plan versions: later fetch, then greater response_id, then lower position."""
     return F.struct(F.col("fetched_at"), F.col("response_id"), (-F.col("position")).alias("neg_position"))
-
-
-def latest_versions(plan_rows: DataFrame, keys: Iterable[str], payload: dict[str, Column]) -> DataFrame:
-    """Latest version per ``keys``: the payload of the row with the greatest :func:`version_order`.
-
-    ``max_by`` combines partially on the map side, so each task sends at most
-    one row per key across the shuffle, even for a key that holds most rows.
-    """
-    keys = list(keys)
-    packed = F.struct(*[c.alias(n) for n, c in payload.items()])
-    return (
-        plan_rows.groupBy(*keys)
-        .agg(F.max_by(packed, version_order()).alias("__v"))
-        .select(*keys, *[F.col(f"__v.{n}").alias(n) for n in payload])
-    )

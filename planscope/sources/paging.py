@@ -52,11 +52,6 @@ def walk_pages(pages: DataFrame) -> DataFrame:
                        F.col("r.total").isNotNull().alias("ok"))
 
 
-def fetch_plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests a run makes for each place, replaying the service from the landed responses."""
-    return walk_pages(P.page_states(P.response_facts(plan_responses(spark, data_dir))))
-
-
 def resume_points(walked: DataFrame) -> DataFrame:
     """Per collection not done: the offset where paging resumes and good pages followed.
 

@@ -35,7 +35,11 @@ def recorded_pages(responses: DataFrame) -> DataFrame:
 
 def answered(requests: DataFrame, recorded: DataFrame, responses: DataFrame) -> DataFrame:
     """Landed rows for ``requests`` (page key, page_limit, attempt), each with a response_id of its own."""
-    sources = null_safe_join(requests, recorded.select(*REQUEST, "source_id"), REQUEST, "left")
+    return landed_answers(null_safe_join(requests, recorded.select(*REQUEST, "source_id"), REQUEST, "left"), responses)
+
+
+def landed_answers(sources: DataFrame, responses: DataFrame) -> DataFrame:
+    """Landed rows for requests whose answer is the response ``source_id``; a null one is a failure."""
     bodies = responses.select(F.col("response_id").alias("source_id"), "body")
     now = F.current_timestamp()
     own_id = F.shiftrightunsigned(F.xxhash64(*PAGE, "attempt"), 1)
@@ -46,6 +50,23 @@ def answered(requests: DataFrame, recorded: DataFrame, responses: DataFrame) ->
     return rows.dropDuplicates(["response_id"])  # a source may have landed in several copies
 
 
+def fetch_plan_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Page through each place of each run again, land every page, and return the requests made.
+
+    A request is answered by the run's own good response for that place and offset, and fails without one. Responses
+    are landed in ``out_dir``/responses; the result is read from there.
+    """
+    folder = f"{out_dir or shared_folder(spark, 'fetched-pages')}/responses"
+    responses = plan_responses(spark, data_dir)
+    facts = P.response_facts(responses).withColumn("source_id", F.col("response_id"))
+    pages = P.page_states(facts, ["n_plans", "total", "source_id"])
+    limits = responses.groupBy(*COLLECTION).agg(F.max("page_limit").alias("page_limit"))
+    requests = null_safe_join(walk_pages(pages).select(*PAGE), limits, COLLECTION).withColumn("attempt", F.lit(1))
+    landed = landed_answers(null_safe_join(requests, pages.where("has_good").select(*PAGE, "source_id"), PAGE, "left"), responses)
+    landed.write.mode("overwrite").partitionBy("year", "state").parquet(folder)
+    return walk_pages(P.page_states(P.response_facts(spark.read.schema(LANDED_SCHEMA).parquet(folder))))
+
+
 def replay_places(places: DataFrame, responses: DataFrame, run_id: int) -> DataFrame:
     """Landed responses of a new run that pages through every place, one request after the other."""
     recorded = recorded_pages(responses).where(F.col("page_limit") == PAGE_SIZE)

@@ -46,7 +46,21 @@ def test_csv_round_trip_is_exact(spark, scratch_dir):
 
 def test_csv_keeps_awkward_text(spark, scratch_dir):
     # Made-up values with commas, quotes, newlines, edge spaces, empty text and nulls.
-    rows = [("a, b", ' "quoted" ', "line1\nline2"), ("", None, "  "), (None, "x", "\\")]
+    rows = [("a, b", ' "quoted" ', "line1\nline2"), ("", None, "  "), (None, "x", "\\"), ("\\N", "\\\\N", "N")]
     df = spark.createDataFrame(rows, "a string, b string, c string")
     write_csv(df, f"{scratch_dir}/t")
     assert rows_of(read_csv(spark, f"{scratch_dir}/t", df.schema)) == rows_of(df)
+
+
+def test_every_plan_key_is_exported(spark, scratch_dir):
+    """Made-up plans with keys that paths can't name, that differ only in case, or that are named like other columns."""
+    import json
+    from datetime import datetime
+    from planscope.sources.fetch import LANDED_SCHEMA
+    plan = {"id": "a", "it's": 1, 'say "x"': "\\N", "why?": True, "": "empty", "premium": 2, "Premium": 3, "state": "TX", "plan_state": "s", "a.b": [1]}
+    row = (1, 1, "00001", "TX", "00100", 2025, 0, 25, 1, 200, json.dumps({"total": 1, "plans": [plan]}), datetime(2025, 1, 1), datetime(2025, 1, 1))
+    responses = spark.createDataFrame([row], LANDED_SCHEMA)
+    table = pipeline.run_collection(spark, responses, scratch_dir)["plans"]
+    assert table.columns[6:] == ["id", "premium", "plan_state_", "", "Premium", "a.b", "it's", "plan_state", 'say "x"', "why?"]
+    expected = ["a", 2.0, "TX", "empty", 3.0, "[1]", 1.0, "s", "\\N", True]
+    assert list(table.first())[6:] == list(read_csv(spark, f"{scratch_dir}/plans_df", table.schema).first())[6:] == expected

@@ -3,11 +3,11 @@ import json
 import pytest
 
 from helpers import assert_same, duck, sf_dir
-from planscope.sources import paging, requests
+from planscope.sources import paging, replay, requests
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd", "sf0.1"])
-@pytest.mark.parametrize("job,sql", [(paging.fetch_plan_pages, paging.FETCH_PLAN_PAGES_SQL),
+@pytest.mark.parametrize("job,sql", [(replay.fetch_plan_pages, paging.FETCH_PLAN_PAGES_SQL),
                                      (paging.resume_stopped_runs, paging.RESUME_STOPPED_RUNS_SQL)],
                          ids=["fetch_plan_pages", "resume_stopped_runs"])
 def test_paging_matches_sql(spark, sf, job, sql):
