@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from planscope.llm.text_arrays import PUNCTUATION, shingles, slices, utf8, words
 from planscope.sources.tables import read_table
 
-#: Licence identifier and the texts that announce it.
-TEMPLATES: dict[str, list[str]] = {
+_TEXTS = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -52,18 +51,19 @@ TEMPLATES: dict[str, list[str]] = {
         required by applicable law or agreed to in writing, software distributed under the License is distributed on an
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
-    ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
-        any later version.""",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ],
     "MPL-2.0": [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that
+        creates, contributes to the creation of, or owns Covered Software.""",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+        use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
     ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -72,6 +72,37 @@ TEMPLATES: dict[str, list[str]] = {
     "all-rights-reserved": ["All rights reserved."],
 }
 
+#: Licences of the GNU family: identifier, name, version, and the date in the heading of the full text.
+_GNU = [
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+
+
+def _gnu_texts(name: str, version: str, date: str) -> list[str]:
+    """Short notices, the notice for source files, and how the full text begins."""
+    return [
+        f"This work is licensed under the GNU {name} Public License, version {version}.",
+        f"Licensed under the GNU {name} Public License, version {version}.",
+        f"""you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free
+        Software Foundation, either version {version} of the License, or (at your option) any later version.""",
+        f"""GNU {name.upper()} PUBLIC LICENSE Version {version}, {date} Copyright (C) Free Software Foundation, Inc. Everyone is
+        permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.""",
+    ]
+
+
+#: Identifiers in a machine-readable licence line, where they aren't our own.
+_LINE_NAMES = {"BSD": ["BSD-2-Clause", "BSD-3-Clause"], "all-rights-reserved": []}
+
+_ALL_TEXTS = _TEXTS | {name: _gnu_texts(*rest) for name, *rest in _GNU}
+
+#: Licence identifier and the texts that announce it.
+TEMPLATES: dict[str, list[str]] = {
+    name: [*texts, *(f"SPDX-License-Identifier: {line}" for line in _LINE_NAMES.get(name, [name]))] for name, texts in _ALL_TEXTS.items()}
+
 
 def _notices(at: np.ndarray, pairs: np.ndarray, times: np.ndarray, size: int, threshold: float) -> list[tuple[int, int]]:
     """Stretches (first hit, hit after the last) of one run that are each like the template, the likeliest first.
@@ -123,12 +154,27 @@ def _notices(at: np.ndarray, pairs: np.ndarray, times: np.ndarray, size: int, th
     return found
 
 
+def _telling_pairs(pairs: list[np.ndarray], names: list[str], threshold: float) -> list[list[np.ndarray]]:
+    """For each template the sets of word pairs that tell it from one of another licence.
+
+    Only sets that a passage like the template could lack altogether are listed.
+    """
+    result = []
+    for own, name in zip(pairs, names):
+        most = (2 - 2 * threshold) / (2 - threshold) * len(own) + 1e-9
+        others = [np.setdiff1d(own, other) for other, rival in zip(pairs, names) if rival != name]
+        result.append([np.array(p, np.uint64) for p in sorted({tuple(o.tolist()) for o in others if 0 < len(o) <= most})])
+    return result
+
+
 def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, threshold: float = 0.8, gap: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per licence notice: the document's id, ``license``, ``score`` (Dice), ``start_byte`` and ``end_byte`` (UTF-8).
 
     A passage is a run of word pairs that a template has, with at most ``gap``
     others in between, or, if the whole run isn't like the template, each stretch of it that is: notices may
     follow each other directly. Case, punctuation and line breaks don't count. Of
+    licences that differ in a few words, such as two versions of one, a passage must have a word pair that tells the
+    one from the other. Of
     overlapping passages the one of the highest score stays, then the longest,
     then the first licence by name; what another licence's notice leaves of a run is searched again. Texts without a notice, empty or null, give no row.
     """
@@ -139,6 +185,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
     keys, owner = entries[:, 0], entries[:, 1].astype(np.int64)
     known, size = np.unique(keys), np.bincount(owner, minlength=len(names))
     shortest, longest = threshold / (2 - threshold), (2 - threshold) / threshold
+    own_keys = [keys[owner == i] for i in range(len(names))]
+    telling = _telling_pairs(own_keys, [name for name, _ in names], threshold)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -156,17 +204,18 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
                 if span <= longest * size[i] and whole >= threshold:
                     parts = [(0, len(a))]
                 else:
-                    parts = _notices(a, p, repeats[owner == i][np.searchsorted(keys[owner == i], p)], size[i], threshold)
+                    parts = _notices(a, p, repeats[owner == i][np.searchsorted(own_keys[i], p)], size[i], threshold)
                 for b, e in parts:
+                    if not all(np.isin(some, p[b:e]).any() for some in telling[i]):
+                        continue
                     n = a[e - 1] - a[b] + 1
                     heappush(rows, (-2 * len(np.unique(p[b:e])) / (n + size[i]), -n, names[i][0], int(a[b]), int(a[e - 1]) + 2, i))
                     runs[i, int(a[b]), int(a[e - 1]) + 2] = a[b:e], p[b:e]
 
-            for i in range(len(names)):
-                own = np.isin(pairs, keys[owner == i])
+            present = np.bincount(owner[np.isin(keys, pairs)], minlength=len(names))
+            for i in np.flatnonzero((present > 0) & (present >= shortest * size)).tolist():
+                own = np.isin(pairs, own_keys[i])
                 a, p = at[own], pairs[own]
-                if not len(a):
-                    continue
                 new = np.ones(len(a), bool)
                 new[1:] = (np.diff(a) > gap + 1) | (text.doc[a[1:]] != text.doc[a[:-1]])
                 begin = np.flatnonzero(new)

@@ -69,3 +69,40 @@ def test_licenses_next_to_each_other(spark):
     assert [s[1:] for s in spans[2]] == [("MIT", mit[:-1])] * 2
     assert [s[1] for s in spans[3]] == ["GPL-3.0", "MIT"]
     assert len(spans[4]) == 5000
+
+
+def test_licenses_of_one_family(spark):
+    texts = {
+        "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.", "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "GPL-2.0": "Released under the GNU General Public License, version 2.", "MIT": "// SPDX-License-Identifier: MIT", "BSD": "# SPDX-License-Identifier: BSD-3-Clause\nimport os",
+        "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;
+            either version 2.1 of the License, or (at your option) any later version.""",
+        "GPL-3.0": """GNU GENERAL PUBLIC LICENSE
+            Version 3, 29 June 2007
+            Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.""",
+        "Unlicense": "This is free and unencumbered software released into the public domain.", "no template": "SPDX-License-Identifier: Zlib", "none": "Licensed under the GNU Other General Public License, version 3."}
+    found = find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name in texts if not name.startswith("no"))
+
+
+def test_licenses_against_dice_of_all_stretches(spark):
+    import random
+    import re
+    rng = random.Random(4)
+    pairs = lambda words: {*zip(words, words[1:])}
+    split = lambda text: re.findall("[a-z0-9]+", text.lower())
+    templates = {"A": ["one two three four five six seven eight"], "B": ["red green blue white black grey"]}
+    texts, expected = [], set()
+    for i in range(300):
+        words = split(templates["AB"[i % 2]][0])
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = rng.choice(["x", "y", "two", "blue"])
+        words = ["u", "v"] + words + ["w"]
+        texts.append(" ".join(words))
+        for name, (template,) in templates.items():
+            other = pairs(split(template))
+            stretches = [words[a:b] for a in range(len(words)) for b in range(a + 2, len(words) + 1)]
+            if max(2 * len(pairs(s) & other) / (len(s) - 1 + len(other)) for s in stretches) >= 0.8:
+                expected.add((i, name))
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates).collect()
+    assert {(r.doc_id, r.license) for r in found} == expected and 50 < len(expected) < 300
