@@ -57,6 +57,14 @@ def deductible_payload(p: Column) -> Column:
     return F.struct(J.get(p, "id").alias("id"), F.transform(J.items(p, "deductibles"), deductible_struct).alias("deductibles"))
 
 
+#: Columns of :func:`benefit_rows` for pages of collections.
+BENEFIT_SCHEMA = (
+    "run_id long, countyfips string, state string, zipcode string, year int, plan_id string, plan_name string, "
+    "premium double, benefit_type string, benefit_name string, covered boolean, network_tier string, copay double, "
+    "coinsurance_rate double, display_string string"
+)
+
+
 def benefit_rows(pages: DataFrame, key: Sequence[str] = COLLECTION, plans_col: str = "plans") -> DataFrame:
     """One row per cost-sharing entry of every benefit of every plan.
 

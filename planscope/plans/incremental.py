@@ -90,7 +90,7 @@ class IncrementalBenefits:
         return new if new is not None else start
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_dir).drop("increment_from")
+        return self.spark.read.schema(FL.BENEFIT_SCHEMA).parquet(self.table_dir).drop("increment_from")
 
 
 def offer_versions(responses: DataFrame) -> DataFrame:

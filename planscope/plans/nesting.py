@@ -95,7 +95,7 @@ def merged_schema(kinds: DataFrame) -> DataFrame:
     json_type = F.when(F.col("kind").isin("integer", "long", "double", "digits"), "number").when(F.col("kind") != "null", F.col("kind"))
     found = kinds.groupBy("keys").agg(F.sum("n").alias("n_values"), F.coalesce(F.sum(F.when(F.col("kind") == "null", F.col("n"))), F.lit(0)).alias("n_null"), F.array_sort(F.collect_set(json_type)).alias("json_types"))
     merged = F.when(F.size("json_types") == 0, "null").when(F.size("json_types") == 1, F.col("json_types")[0]).otherwise("string")
-    return found.select(F.udf(_path, "string")("keys").alias("path"), "n_values", "n_null", "json_types", merged.alias("merged_type"))
+    return found.select(F.udf(lambda keys: _path(keys), "string")("keys").alias("path"), "n_values", "n_null", "json_types", merged.alias("merged_type"))
 
 
 class Field:

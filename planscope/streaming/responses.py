@@ -24,6 +24,10 @@ from planscope.operators import paging as P
 from planscope.operators.responses import COLLECTION, OK, PAGE, good_responses, plans_of, with_outcome
 from planscope.plans.incremental import OfferStore, offer_versions
 
+_PAGE_SCHEMA = "run_id long, countyfips string, state string, zipcode string, year int, page_offset long"
+LANDED_SCHEMA = f"response_id long, {_PAGE_SCHEMA}, attempt int, status int, outcome string, fetched_at timestamp, landed_at timestamp"
+PROGRESS_SCHEMA = f"{_PAGE_SCHEMA}, has_good boolean, last_attempt int, n_plans int, total long, batch_id int"
+WINDOW_SCHEMA = "window_start timestamp, n_responses long, n_good long, batch_id int"
 LANDED_COLUMNS = ["response_id", "run_id", "countyfips", "state", "zipcode", "year", "page_offset", "attempt",
                   "status", "outcome", "fetched_at", "landed_at"]
 
@@ -42,13 +46,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows written so far under ``path``; None before the first batch."""
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The rows written so far under ``path``; before the first one, an empty table of ``schema``, or None without it."""
     try:
         return spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+            return spark.createDataFrame([], schema) if schema else None
         raise
 
 
@@ -79,11 +83,8 @@ class LandResponses:
         run_to_end(classified, self.checkpoint, batch)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        parts = [t.select(*LANDED_COLUMNS) for t in (read_batches(spark, self.ok_path), read_batches(spark, self.failed_path)) if t is not None]
-        out = parts[0]
-        for t in parts[1:]:
-            out = out.unionByName(t)
-        return out
+        good, failed = (read_batches(spark, path, LANDED_SCHEMA).select(*LANDED_COLUMNS) for path in (self.ok_path, self.failed_path))
+        return good.unionByName(failed)
 
 
 class CollectionProgress:
@@ -98,7 +99,7 @@ class CollectionProgress:
         run_to_end(pages, self.checkpoint, lambda df, i: write_batch(df, self.pages_path, i), output_mode="update")
 
     def table(self, spark: SparkSession) -> DataFrame:
-        log = read_batches(spark, self.pages_path)
+        log = read_batches(spark, self.pages_path, PROGRESS_SCHEMA)
         latest = log.withColumn("__r", F.row_number().over(Window.partitionBy(*PAGE).orderBy(F.desc("batch_id"))))
         pages = latest.where("__r = 1").drop("__r", "batch_id")
         return P.collection_states(pages).select(*COLLECTION, "n_pages", "n_plans", "last_total", "failed_offsets", "complete")
@@ -120,7 +121,7 @@ class FailureWindows:
         run_to_end(out, self.checkpoint, lambda df, i: write_batch(df, self.path, i), output_mode="update")
 
     def table(self, spark: SparkSession) -> DataFrame:
-        log = read_batches(spark, self.path)
+        log = read_batches(spark, self.path, WINDOW_SCHEMA)
         w = Window.partitionBy("window_start").orderBy(F.desc("batch_id"))
         last = log.withColumn("__r", F.row_number().over(w)).where("__r = 1")
         return last.select("window_start", "n_responses", "n_good", (F.col("n_responses") - F.col("n_good")).alias("n_failed"))
@@ -169,5 +170,4 @@ class FlattenBenefits:
         run_to_end(stream, self.checkpoint, batch)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        t = read_batches(spark, self.rows_path)
-        return t.drop("batch_id")
+        return read_batches(spark, self.rows_path, FL.BENEFIT_SCHEMA).drop("batch_id")
