@@ -79,3 +79,9 @@ def test_collects_places_with_long_pages(spark, scratch_dir, small_broadcasts):
     rows = replay.collect_recorded_places(spark, write_long_page(spark, scratch_dir), f"{scratch_dir}/out").collect()
     assert [(r.n_pages, r.n_plans, r.n_deductibles, r.complete) for r in rows] == [(1, 1, 1, True)]
     assert spark.read.parquet(f"{scratch_dir}/out/responses").count() == 1
+
+
+def test_resumes_runs_with_long_pages(spark, scratch_dir, small_broadcasts):
+    rows = replay.resume_from_recorded(spark, write_long_page(spark, scratch_dir), f"{scratch_dir}/out").collect()
+    assert [(r.run_id, r.n_plans, r.run_finished) for r in rows] == [(1, 1, True)]
+    assert spark.read.parquet(f"{scratch_dir}/out/responses").count() == 1
