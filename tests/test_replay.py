@@ -85,3 +85,9 @@ def test_resumes_runs_with_long_pages(spark, scratch_dir, small_broadcasts):
     rows = replay.resume_from_recorded(spark, write_long_page(spark, scratch_dir), f"{scratch_dir}/out").collect()
     assert [(r.run_id, r.n_plans, r.run_finished) for r in rows] == [(1, 1, True)]
     assert spark.read.parquet(f"{scratch_dir}/out/responses").count() == 1
+
+
+def test_fetches_long_pages(spark, scratch_dir, small_broadcasts):
+    rows = replay.fetch_plan_pages(spark, write_long_page(spark, scratch_dir), f"{scratch_dir}/out").collect()
+    assert sorted((r.run_id, r.n_plans, r.ok) for r in rows) == [(1, 0, False), (2, 0, False), (3, 1, True), (3, 1, True)]
+    assert spark.read.parquet(f"{scratch_dir}/out/responses").count() == 4
