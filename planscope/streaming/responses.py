@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,7 +77,7 @@ class LandResponses:
         classified = with_outcome(stream).drop("doc").dropDuplicates(["response_id"])
 
         def batch(df: DataFrame, batch_id: int) -> None:
-            df.persist()
+            df.persist(StorageLevel.DISK_ONLY)  # a batch may hold more text than executors have memory
             write_batch(df.where(F.col("outcome") == OK), self.ok_path, batch_id)
             write_batch(df.where(F.col("outcome") != OK).drop("body"), self.failed_path, batch_id)
             df.unpersist()
@@ -163,7 +164,7 @@ class FlattenBenefits:
             if seen is not None:
                 from planscope.operators.responses import null_safe_join
                 first = null_safe_join(first, seen.where(F.col("batch_id") < batch_id).select(*PAGE), PAGE, "left_anti")
-            first = first.persist()
+            first = first.persist(StorageLevel.DISK_ONLY)
             write_batch(FL.benefit_rows(first), self.rows_path, batch_id)
             write_batch(first.select(*PAGE), self.keys_path, batch_id)
             first.unpersist()

@@ -64,3 +64,16 @@ def test_registered_stream_jobs_match_sql(spark, job):
            jobs.stream_upsert_plan_offers: jobs.STREAM_UPSERT_PLAN_OFFERS_SQL,
            jobs.stream_flatten_benefits: jobs.STREAM_FLATTEN_BENEFITS_SQL}[job]
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_landing_holds_no_batch_in_memory(spark, scratch_dir, monkeypatch):
+    """A batch of all responses is kept on disk between the two sinks."""
+    held, write = [], S.write_batch
+
+    def watched(df, path, batch_id):
+        write(df, path, batch_id)
+        held.extend((r.memSize(), r.diskSize()) for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    monkeypatch.setattr(S, "write_batch", watched)
+    r = plan_responses(spark, sf_dir("odd"))
+    S.LandResponses(scratch_dir).run(S.response_stream(spark, f"{sf_dir('odd')}/plan_responses*.parquet", r.schema))
+    assert held and max(memory for memory, _ in held) == 0 < max(disk for _, disk in held)
