@@ -42,8 +42,9 @@ def land_to_stores(responses: DataFrame, landing_dir: str, quarantine_dir: str)
     the same input changes neither store.
     """
     spark = responses.sparkSession
-    r = with_outcome(responses).drop("doc").dropDuplicates(["response_id"])
-    for path, rows in ((landing_dir, r.where(F.col("outcome") == OK)), (quarantine_dir, r.where(F.col("outcome") != OK))):
+    r = with_outcome(responses).drop("doc")
+    for path, chosen in ((landing_dir, F.col("outcome") == OK), (quarantine_dir, F.col("outcome") != OK)):
+        rows = one_per_response(r.where(chosen))
         try:
             seen = spark.read.parquet(path).select("response_id")
             rows = rows.join(seen, "response_id", "left_anti")

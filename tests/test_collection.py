@@ -26,3 +26,11 @@ CASES = [
 def test_matches_sql(spark, sf, job, sql):
     d = sf_dir(sf)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_bodies_are_sorted_in_shares(spark):
+    """Copies are dropped after the shuffle only: before it, a task would sort all the text that it reads."""
+    from planscope.operators.responses import one_per_response
+    from planscope.sources.tables import plan_responses
+    plan = one_per_response(plan_responses(spark, sf_dir("odd")))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange hashpartitioning")[-1]
