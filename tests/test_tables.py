@@ -38,3 +38,9 @@ def test_plan_json_round_trips(spark):
     import json
     rows = T.concat_pages(spark, sf_dir("odd")).collect()
     assert rows and all(isinstance(json.loads(r.plan_json), dict) for r in rows)
+
+
+def test_plans_are_sorted_in_shares(spark):
+    """Pages are chosen after the shuffle only: before it, a task would sort all the plans that it reads."""
+    plan = T.concat_pages(spark, sf_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange hashpartitioning")[-1]
