@@ -4,6 +4,7 @@ Options chosen for an exact round trip: a header line; quotes doubled inside
 quoted fields; leading and trailing spaces kept; NULL written as ``\\N`` so it
 stays distinct from the empty string; multi-line values allowed on read.
 The text ``\\N`` itself gets one more backslash, which :func:`read_csv` takes away.
+Files hold a bounded number of rows, since one task has to read a whole file.
 Nested plan values are already JSON text in the plans table.
 """
 from __future__ import annotations
@@ -22,6 +23,8 @@ READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 # Folder names of the exported tables.
 TABLE_FOLDERS = {"benefits": "benefit_info", "deductibles": "deductibles_df", "plans": "plans_df"}
+# A plan with its nested values takes several kilobytes.
+PLAN_ROWS_PER_FILE = 10_000
 
 
 def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
@@ -41,10 +44,10 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     return result
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Replace ``path`` with ``df`` as CSV part files; columns get :func:`distinct_names`."""
     named = _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c)).toDF(*distinct_names(df.columns))
-    named.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    named.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -63,6 +66,6 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
     for name, df in tables.items():
         folder = TABLE_FOLDERS.get(name, name)
         path = f"{out_dir.rstrip('/')}/{folder}"
-        write_csv(df, path)
+        write_csv(df, path, *([PLAN_ROWS_PER_FILE] if name == "plans" else []))
         rows.append((folder, read_csv(spark, path, df.schema).count(), len(df.columns)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, n_columns int")

@@ -64,3 +64,11 @@ def test_every_plan_key_is_exported(spark, scratch_dir):
     assert table.columns[6:] == ["id", "premium", "plan_state_", "", "Premium", "a.b", "it's", "plan_state", 'say "x"', "why?"]
     expected = ["a", 2.0, "TX", "empty", 3.0, "[1]", 1.0, "s", "\\N", True]
     assert list(table.first())[6:] == list(read_csv(spark, f"{scratch_dir}/plans_df", table.schema).first())[6:] == expected
+
+
+def test_csv_files_hold_few_rows(spark, scratch_dir):
+    import glob
+    df = spark.range(5).selectExpr("CAST(id AS string) AS a").coalesce(1)
+    write_csv(df, f"{scratch_dir}/t", rows_per_file=2)
+    assert len(glob.glob(f"{scratch_dir}/t/part-*")) == 3
+    assert rows_of(read_csv(spark, f"{scratch_dir}/t", df.schema)) == rows_of(df)
