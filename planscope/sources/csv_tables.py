@@ -4,7 +4,8 @@ Options chosen for an exact round trip: a header line; quotes doubled inside
 quoted fields; leading and trailing spaces kept; NULL written as ``\\N`` so it
 stays distinct from the empty string; multi-line values allowed on read.
 The text ``\\N`` itself gets one more backslash, which :func:`read_csv` takes away.
-Files hold a bounded number of rows, since one task has to read a whole file.
+Files hold a bounded number of rows, since one task has to read a whole file; they
+are gzipped, as nested values repeat their keys and shrink to a tenth.
 Nested plan values are already JSON text in the plans table.
 """
 from __future__ import annotations
@@ -47,7 +48,7 @@ def distinct_names(names: Sequence[str]) -> list[str]:
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Replace ``path`` with ``df`` as CSV part files; columns get :func:`distinct_names`."""
     named = _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c)).toDF(*distinct_names(df.columns))
-    named.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
+    named.write.mode("overwrite").options(**CSV_OPTIONS, compression="gzip", maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -72,3 +72,11 @@ def test_csv_files_hold_few_rows(spark, scratch_dir):
     write_csv(df, f"{scratch_dir}/t", rows_per_file=2)
     assert len(glob.glob(f"{scratch_dir}/t/part-*")) == 3
     assert rows_of(read_csv(spark, f"{scratch_dir}/t", df.schema)) == rows_of(df)
+
+
+def test_csv_files_are_compressed(spark, scratch_dir):
+    import glob
+    import os
+    write_csv(spark.range(1000).selectExpr("repeat('text', 100) AS a"), f"{scratch_dir}/t")
+    files = glob.glob(f"{scratch_dir}/t/part-*")
+    assert all(f.endswith(".csv.gz") for f in files) and sum(map(os.path.getsize, files)) < 40_000
