@@ -279,13 +279,12 @@ def mental_health_benefit_changes(spark: SparkSession, data_dir: str) -> DataFra
 
     Only plans offered in both years are compared; a service that a plan doesn't list has null values.
     """
-    def terms(p, benefit_type):
-        b = PF.first_benefit(p, benefit_type)
+    def terms(b, benefit_type):
         return F.struct(F.lit(benefit_type).alias("benefit_type"), J.flag(b, "covered").alias("covered"),
                         J.text(PF.first_entry(b), "display_string").alias("cost"))
 
     plans = latest_plans(plan_responses(spark, data_dir), lambda p: F.struct(
-        J.text(p, "id").alias("plan_id"), F.array(*[terms(p, t) for t in MENTAL_HEALTH_TYPES]).alias("terms")), carry=())
+        J.text(p, "id").alias("plan_id"), PF.of_first_benefits(p, MENTAL_HEALTH_TYPES, terms).alias("terms")), carry=())
     by_year = Window.partitionBy("plan_id").orderBy("year")
     both = plans.select("year", "plan_id", "plan.terms", F.lag(F.struct("year", "plan.terms")).over(by_year).alias("before"))
     rows = both.where(F.col("before.year") == F.col("year") - 1).select(
