@@ -47,12 +47,11 @@ def design_confidence(responses: DataFrame) -> DataFrame:
 
     The same plans always give the same intervals.
     """
-    def service(p, kind):
-        benefit = PF.first_benefit(p, kind)
+    def service(benefit, kind):
         covered = F.coalesce(J.flag(benefit, "covered"), F.lit(False))
         return F.struct(F.lit(kind).alias("benefit_type"), covered.alias("covered"), F.when(covered, J.num(PF.first_entry(benefit), "copay_amount")).alias("copay"))
 
-    plans = latest_plans(responses, lambda p: F.struct(J.text(p, "id").alias("plan_id"), J.text(p, "design_type").alias("design_type"), F.array(*[service(p, t) for t in MENTAL_HEALTH_TYPES]).alias("services")), carry=())
+    plans = latest_plans(responses, lambda p: F.struct(J.text(p, "id").alias("plan_id"), J.text(p, "design_type").alias("design_type"), PF.of_first_benefits(p, MENTAL_HEALTH_TYPES, service).alias("services")), carry=())
     rows = plans.select("year", "plan.design_type", F.inline("plan.services")).where(F.col("design_type").isin(*STANDARD_DESIGNS))
     group = ["year", "design_type", "benefit_type"]
     counted = rows.groupBy(*group, "covered", "copay").agg(F.count("*").alias("n"))

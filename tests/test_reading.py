@@ -6,7 +6,7 @@ import pytest
 from planscope.functions import json as J
 from planscope.operators.responses import with_outcome
 from planscope.operators.versions import good_plan_rows
-from planscope.plans import coverage
+from planscope.plans import confidence, coverage
 from planscope.sources.fetch import LANDED_SCHEMA
 
 T = datetime(2025, 1, 1)
@@ -36,7 +36,7 @@ def test_a_body_and_its_plans_are_copied_once(spark):
     assert copies(rows, "ArrayType(VariantType") == 1
 
 
-@pytest.mark.parametrize("job", [coverage.mental_health_benefit_changes])
+@pytest.mark.parametrize("job", [coverage.mental_health_benefit_changes, confidence.mental_health_confidence])
 def test_benefits_are_read_once_for_all_services(spark, scratch_dir, job):
     landed(spark, ["{}"]).write.parquet(f"{scratch_dir}/plan_responses.parquet")
     assert copies(job(spark, scratch_dir), "$['benefits']") == 1
