@@ -1,4 +1,5 @@
 """Bodies, plans and benefits are read once each: Spark copies a JSON value key by key whenever it is read as VARIANT."""
+import json
 from datetime import datetime
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from planscope.functions import json as J
 from planscope.operators.responses import with_outcome
 from planscope.operators.versions import good_plan_rows
-from planscope.plans import confidence, coverage
+from planscope.plans import confidence, coverage, models
 from planscope.sources.fetch import LANDED_SCHEMA
 
 T = datetime(2025, 1, 1)
@@ -40,3 +41,13 @@ def test_a_body_and_its_plans_are_copied_once(spark):
 def test_benefits_are_read_once_for_all_services(spark, scratch_dir, job):
     landed(spark, ["{}"]).write.parquet(f"{scratch_dir}/plan_responses.parquet")
     assert copies(job(spark, scratch_dir), "$['benefits']") == 1
+
+
+def test_features_read_only_the_fields_they_use(spark):
+    entry = {"network_tier": "In-Network", "copay_amount": 5, "coinsurance_rate": "0.1", "display_string": "$5", "other": [1]}
+    plan = {"id": "a", "benefits": [{"cost_sharings": [entry, {}, 7]}, {"cost_sharings": []}]}
+    unlisted = {"id": "b", "benefits": [{"cost_sharings": [entry]}, {}]}
+    rows = good_plan_rows(landed(spark, [json.dumps({"plans": [plan, unlisted]})]), models.plan_features)
+    found = {r.plan.plan_id: r.plan.entries and [tuple(e) for e in r.plan.entries] for r in rows.collect()}
+    assert found == {"a": [("In-Network", 5.0, None, "$5"), (None,) * 4, (None,) * 4], "b": None}
+    assert copies(rows, "$['cost_sharings']") == 0
