@@ -1,14 +1,15 @@
 """One schema for nested plans whose fields vary, and a plans table typed by it.
 
 Every task merges the fields of its plans before the shuffle, so what is exchanged grows with the number of different
-fields and not with the plans.
+fields and not with the plans. Values are handled by path, some plans at a time, and not one by one.
 """
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from itertools import accumulate, chain
 from typing import Any
 
 import pyarrow as pa
@@ -21,28 +22,41 @@ from planscope.session import shared_folder
 from planscope.sources.csv_tables import distinct_names
 
 _MOST_PATHS = 100_000  # that a task merges before it hands them on
+_PLANS_AT_ONCE = 100  # that a task holds as parsed values
 
 
 class _Digits(str):
-    """A number that no double holds exactly, as its text."""
+    """A number that neither a double nor a long holds exactly, as its text."""
+
+
+class _Long(int):
+    """A whole number that a double may not hold exactly."""
 
 
 def _number(text: str) -> float | _Digits:
     value = float(text)
+    if len(text) < 17 and "e" not in text and "E" not in text:  # at most 15 digits
+        return value
     return value if Decimal(repr(value)) == Decimal(text) else _Digits(text)
 
 
-def _parse(text: str) -> Any:
-    return json.loads(text, parse_float=_number)
+def _whole(text: str) -> int | _Digits:
+    if len(text) < 16:
+        return int(text)
+    value = int(text) if len(text) <= 20 else 1 << 63
+    return value if abs(value) <= 1 << 53 else _Long(value) if -(1 << 63) <= value < 1 << 63 else _Digits(text)
+
+
+_DECODER = json.JSONDecoder(parse_float=_number, parse_int=_whole)
 
+# The JSON types, with numbers told apart by what can hold them.
+_KINDS = {type(None): "null", bool: "boolean", int: "integer", _Long: "long", float: "double", _Digits: "digits", str: "string", dict: "object", list: "array"}
 
-def _kind(value: Any) -> str:
-    """The JSON type, with numbers told apart by what can hold them."""
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "integer" if abs(value) <= 1 << 53 else "long" if -(1 << 63) <= value < 1 << 63 else "digits"
-    return {type(None): "null", dict: "object", list: "array", float: "double", _Digits: "digits", str: "string"}[type(value)]
+
+def _parsed(texts: pa.Array) -> Iterator[list[Any]]:
+    """The parsed texts (None for null or empty ones), some at a time."""
+    for start in range(0, len(texts), _PLANS_AT_ONCE):
+        yield [_DECODER.decode(text) if text else None for text in texts.slice(start, _PLANS_AT_ONCE).to_pylist()]
 
 
 def _step(key: str) -> str:
@@ -60,16 +74,23 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_pylist([dict(zip(("keys", "kind", "n"), row)) for row in rows], pa.schema([("keys", pa.string()), ("kind", pa.string()), ("n", pa.int64())]))
 
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            open_values: list[tuple[tuple[str | None, ...], Any]] = [((), _parse(text))] if text else []
-            while open_values:
-                keys, value = open_values.pop()
+        for plans in _parsed(batch.column(0)):
+            open_paths: list[tuple[tuple[str | None, ...], list[Any]]] = [((), plans)]
+            while open_paths:
+                keys, values = open_paths.pop()
+                types = Counter(map(type, values))
                 if keys:
-                    counts[keys, _kind(value)] += 1
-                if isinstance(value, dict):
-                    open_values += [((*keys, key), inner) for key, inner in value.items()]
-                elif isinstance(value, list) and keys:
-                    open_values += [((*keys, None), inner) for inner in value]
+                    for kind, n in types.items():
+                        counts[keys, _KINDS[kind]] += n
+                inner: defaultdict[str | None, list[Any]] = defaultdict(list)
+                if dict in types:
+                    for value in values:
+                        if type(value) is dict:
+                            for key, found in value.items():
+                                inner[key].append(found)
+                if list in types and keys:
+                    inner[None] = [found for value in values if type(value) is list for found in value]
+                open_paths += [((*keys, key), found) for key, found in inner.items()]
             if len(counts) > _MOST_PATHS:
                 yield merged()
     yield merged()
@@ -119,18 +140,26 @@ class Field:
             return LongType()
         return DoubleType() if kinds and kinds <= {"integer", "double"} else StringType()
 
-    def typed(self, value: Any) -> Any:
-        """A parsed value in the form that :meth:`data_type` takes."""
+    def column(self, values: list[Any]) -> pa.Array:
+        """Parsed values as an Arrow array of :meth:`data_type`."""
         kinds = self.kinds - {"null"}
-        if value is None:
-            return None
         if kinds == {"object"} and self.inner:
-            return tuple(self.inner[key].typed(value.get(key)) for key in sorted(self.inner))
+            keys = sorted(self.inner)
+            fields = [self.inner[key].column([None if value is None else value.get(key) for value in values]) for key in keys]
+            return pa.StructArray.from_arrays(fields, distinct_names(keys), mask=pa.array([value is None for value in values], pa.bool_()))
         if kinds == {"array"}:
-            return [self.inner[None].typed(inner) for inner in value]
-        if kinds == {"string"} or kinds <= {"boolean"} or kinds <= {"integer", "long"}:
-            return value
-        return float(value) if kinds <= {"integer", "double"} else _json_text(value)
+            elements = list(chain.from_iterable(value or () for value in values))
+            ends = accumulate((len(value or ()) for value in values), initial=0)
+            return pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), self.inner[None].column(elements) if self.inner else pa.array([], pa.string()),
+                mask=pa.array([value is None for value in values], pa.bool_()))
+        if kinds == {"boolean"}:
+            return pa.array(values, pa.bool_())
+        if kinds and kinds <= {"integer", "long"}:
+            return pa.array(values, pa.int64())
+        if kinds and kinds <= {"integer", "double"}:
+            return pa.array(values, pa.float64())
+        return pa.array(values if kinds <= {"string"} else [None if value is None else _json_text(value) for value in values], pa.string())
 
 
 def _json_text(value: Any) -> str:
@@ -164,11 +193,11 @@ def typed_plans(plans: DataFrame, kinds: DataFrame, column: str = "plan_json") -
     if not root.inner:
         return plans.withColumn("plan", F.col(column)).drop(column)
 
-    def typed(text):
-        value = _parse(text) if text else None
-        return root.typed(value) if isinstance(value, dict) else None
+    def typed(texts: pa.Array) -> pa.Array:
+        columns = [root.column([value if isinstance(value, dict) else None for value in values]) for values in _parsed(texts)]
+        return pa.concat_arrays(columns or [root.column([])])
 
-    return plans.withColumn("plan", F.udf(typed, root.data_type())(column)).drop(column)
+    return plans.withColumn("plan", F.arrow_udf(typed, root.data_type())(column)).drop(column)
 
 
 def nested_plan_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,18 +17,15 @@ from planscope.functions import json as J
 from planscope.operators import flatten as FL
 from planscope.plans import sql_fragments as Q
 from planscope.operators.responses import (
-    COLLECTION, PAGE, explode_plans, good_responses, pick_pages, plans_of,
+    COLLECTION, PAGE, explode_plans, good_plans, pick_pages,
 )
 from planscope.sources.tables import plan_responses
 
 
 def page_plans(responses: DataFrame, payload=None) -> DataFrame:
     """Chosen pages with ``plans`` mapped through ``payload`` (a plan -> struct function)."""
-    plans = plans_of("doc")
-    if payload is not None:
-        plans = F.transform(plans, payload)
-    g = good_responses(responses).select(*PAGE, "attempt", "response_id", "fetched_at", plans.alias("plans"))
-    return pick_pages(g)
+    plans = F.col("plans") if payload is None else F.transform("plans", payload)
+    return pick_pages(good_plans(responses).select(*PAGE, "attempt", "response_id", "fetched_at", plans.alias("plans")))
 
 
 def benefits_table(responses: DataFrame) -> DataFrame:
@@ -103,10 +100,17 @@ def drop_plan_columns(spark: SparkSession, data_dir: str,
 
 
 def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plan received, in arrival order, with its raw JSON; repeats kept."""
-    pages = page_plans(plan_responses(spark, data_dir), lambda p: F.struct(
-        J.text(p, "id").alias("plan_id"), F.to_json(p).alias("plan_json")))
-    rows = explode_plans(pages.select(*PAGE, "plans"))
+    """Every plan received, in arrival order, with its raw JSON; repeats kept.
+
+    The JSON is taken from the body as text, which is much faster than writing a parsed plan. Spark rounds decimals of more
+    than 15 digits on that way, so plans of bodies that may have such numbers are written from the parsed value, as are
+    elements that are no objects.
+    """
+    texts = F.when(~F.col("body").rlike("[0-9.]{17}"), F.from_json("body", "plans array<string>")["plans"])
+    good = good_plans(plan_responses(spark, data_dir)).select("*", F.inline(F.array(F.struct(texts.alias("texts")))))
+    plans = F.transform("plans", lambda p, i: F.struct(
+        J.text(p, "id").alias("plan_id"), F.coalesce(F.when(J.is_object(p), F.get("texts", i)), F.to_json(p)).alias("plan_json")))
+    rows = explode_plans(pick_pages(good.select(*PAGE, "attempt", "response_id", plans.alias("plans"))).select(*PAGE, "plans"))
     return rows.select(*COLLECTION, "page_offset", "position", "plan.plan_id", "plan.plan_json")
 
 

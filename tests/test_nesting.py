@@ -57,3 +57,11 @@ def test_conflicting_types_keep_every_value(spark, scratch_dir):
 def test_no_plans(spark, scratch_dir):
     none = spark.createDataFrame([], "plan_json string")
     assert merged_schema(value_kinds(none)).count() == 0 and typed_plans(none, value_kinds(none)).count() == 0
+
+
+def test_more_plans_than_are_parsed_at_once(spark):
+    texts = [None if i % 7 == 0 else "" if i % 7 == 1 else '{"i": %d, "b": %s}' % (i, '[{"x": %d}, null]' % i if i % 2 else "null") for i in range(1001)]
+    plans = spark.createDataFrame(list(enumerate(texts)), "i int, plan_json string").coalesce(1)
+    kinds = value_kinds(plans)
+    found = {r.i: r.plan and r.plan.asDict(True) for r in typed_plans(plans, kinds).collect()}
+    assert found == {i: json.loads(text) if text else None for i, text in enumerate(texts)}

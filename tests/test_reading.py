@@ -3,11 +3,13 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from planscope.functions import json as J
 from planscope.operators.responses import with_outcome
 from planscope.operators.versions import good_plan_rows
 from planscope.plans import confidence, coverage, models
+from planscope.plans.tables import concat_pages
 from planscope.sources.fetch import LANDED_SCHEMA
 
 T = datetime(2025, 1, 1)
@@ -51,3 +53,15 @@ def test_features_read_only_the_fields_they_use(spark):
     found = {r.plan.plan_id: r.plan.entries and [tuple(e) for e in r.plan.entries] for r in rows.collect()}
     assert found == {"a": [("In-Network", 5.0, None, "$5"), (None,) * 4, (None,) * 4], "b": None}
     assert copies(rows, "$['cost_sharings']") == 0
+
+
+def test_plans_are_listed_as_text_without_a_copy_of_the_body(spark, scratch_dir):
+    made_up = ['{"id": "a", "n": [1.50, null, "\\"é\\n"], "o": {}}', '"{text}"', "null", "7", "[]"]
+    long = ['{"id": "b", "n": 0.12345678901234567890123}', '{"id": 3, "n": 123456789012345678901234567890}']
+    landed(spark, ['{"plans": [%s]}' % ", ".join(plans) for plans in (made_up, long)] + ['{"plans": {}}', '{"plans": null}', "{}"]).withColumn(
+        "page_offset", F.col("response_id") * 25).write.parquet(f"{scratch_dir}/plan_responses.parquet")
+    rows = concat_pages(spark, scratch_dir)
+    found = [(r.plan_id, json.loads(r.plan_json, parse_float=str)) for r in rows.orderBy("position").collect()]
+    assert [(i, v) for i, v in found[1:]] == [(None, "{text}"), (None, None), (None, 7), (None, []), ("b", {"id": "b", "n": "0.12345678901234567890123"}), (None, {"id": 3, "n": 123456789012345678901234567890})]
+    assert found[0][0] == "a" and float(found[0][1]["n"][0]) == 1.5 and found[0][1]["n"][1:] == [None, '"é\n'] and found[0][1]["o"] == {}
+    assert copies(rows, "$[0], VariantType") == 0
