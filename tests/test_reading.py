@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from planscope.functions import json as J
 from planscope.operators.responses import with_outcome
-from planscope.operators.versions import good_plan_rows
+from planscope.operators.versions import good_plan_rows, latest_offers
 from planscope.plans import confidence, coverage, models
 from planscope.plans.tables import concat_pages
 from planscope.sources.fetch import LANDED_SCHEMA
@@ -65,3 +65,13 @@ def test_plans_are_listed_as_text_without_a_copy_of_the_body(spark, scratch_dir)
     assert [(i, v) for i, v in found[1:]] == [(None, "{text}"), (None, None), (None, 7), (None, []), ("b", {"id": "b", "n": "0.12345678901234567890123"}), (None, {"id": 3, "n": 123456789012345678901234567890})]
     assert found[0][0] == "a" and float(found[0][1]["n"][0]) == 1.5 and found[0][1]["n"][1:] == [None, '"é\n'] and found[0][1]["o"] == {}
     assert copies(rows, "$[0], VariantType") == 0
+
+
+def test_features_are_extracted_once_for_plans_and_their_entries(spark):
+    entries = [("In-Network", 5, 0.5, "$5 After deductible"), ("In-Network", 10, None, "No charge"), ("In-Network", None, None, None), ("Out-of-Network", 99, 1, "$99")]
+    names = ("network_tier", "copay_amount", "coinsurance_rate", "display_string")
+    plans = [{"id": "a", "benefits": [{"cost_sharings": [dict(zip(names, e)) for e in entries]}]}, {"id": "b"}, {"id": "c", "benefits": []}]
+    rows = models.with_entry_stats(latest_offers(landed(spark, [json.dumps({"plans": plans})]), models.plan_features).select("countyfips", "year", "plan.*"))
+    found = {r.plan_id: (r.mean_rate, r.max_rate, r.mean_copay, r.max_copay, r.share_after_ded, r.share_no_charge) for r in rows.collect()}
+    assert found == {"a": (0.5, 0.5, 7.5, 10.0, 1 / 3, 1 / 3), "b": (None,) * 6, "c": (None,) * 6}
+    assert copies(rows, "parse_json") <= 1 and copies(rows, "Join") == 0
