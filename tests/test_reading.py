@@ -67,6 +67,10 @@ def test_plans_are_listed_as_text_without_a_copy_of_the_body(spark, scratch_dir)
     assert copies(rows, "$[0], VariantType") == 0
 
 
+def test_all_plans_are_listed_without_a_copy_of_the_body(spark):
+    assert copies(good_plan_rows(landed(spark, ["{}"]), lambda p: J.text(p, "id")), "$[0], VariantType") == 0
+
+
 def test_features_are_extracted_once_for_plans_and_their_entries(spark):
     entries = [("In-Network", 5, 0.5, "$5 After deductible"), ("In-Network", 10, None, "No charge"), ("In-Network", None, None, None), ("Out-of-Network", 99, 1, "$99")]
     names = ("network_tier", "copay_amount", "coinsurance_rate", "display_string")
