@@ -203,7 +203,7 @@ def typed_plans(plans: DataFrame, kinds: DataFrame, column: str = "plan_json") -
 def nested_plan_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every field of the plans at every depth with its merged type; writes the plans typed by it to ``out_dir``/plans."""
     out = out_dir or shared_folder(spark, "nested-plans")
-    concat_pages(spark, data_dir).write.parquet(f"{out}/received")
+    concat_pages(spark, data_dir, as_sent=True).write.parquet(f"{out}/received")
     received = spark.read.parquet(f"{out}/received")
     value_kinds(received).write.parquet(f"{out}/kinds")
     kinds = spark.read.parquet(f"{out}/kinds")

@@ -99,18 +99,24 @@ def drop_plan_columns(spark: SparkSession, data_dir: str,
     return FL.drop_columns(plans_table(spark, data_dir), names)
 
 
-def concat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def concat_pages(spark: SparkSession, data_dir: str, as_sent: bool = False) -> DataFrame:
     """Every plan received, in arrival order, with its raw JSON; repeats kept.
 
-    The JSON is taken from the body as text, which is much faster than writing a parsed plan. Spark rounds decimals of more
-    than 15 digits on that way, so plans of bodies that may have such numbers are written from the parsed value, as are
-    elements that are no objects.
+    Keys are in order of their names or, with ``as_sent``, as the service sent them. That is much faster, as the JSON is
+    taken from the body as text. Spark rounds decimals of more than 15 digits on that way, so plans of bodies that may
+    have such numbers are written from the parsed value, as are elements that are no objects.
     """
-    texts = F.when(~F.col("body").rlike("[0-9.]{17}"), F.from_json("body", "plans array<string>")["plans"])
-    good = good_plans(plan_responses(spark, data_dir)).select("*", F.inline(F.array(F.struct(texts.alias("texts")))))
-    plans = F.transform("plans", lambda p, i: F.struct(
-        J.text(p, "id").alias("plan_id"), F.coalesce(F.when(J.is_object(p), F.get("texts", i)), F.to_json(p)).alias("plan_json")))
-    rows = explode_plans(pick_pages(good.select(*PAGE, "attempt", "response_id", plans.alias("plans"))).select(*PAGE, "plans"))
+    good = good_plans(plan_responses(spark, data_dir))
+    if as_sent:
+        texts = F.when(~F.col("body").rlike("[0-9.]{17}"), F.from_json("body", "plans array<string>")["plans"])
+        good = good.select("*", F.inline(F.array(F.struct(texts.alias("texts")))))
+
+    def payload(p, i):
+        text = F.coalesce(F.when(J.is_object(p), F.get("texts", i)), F.to_json(p)) if as_sent else F.to_json(p)
+        return F.struct(J.text(p, "id").alias("plan_id"), text.alias("plan_json"))
+
+    pages = pick_pages(good.select(*PAGE, "attempt", "response_id", F.transform("plans", payload).alias("plans")))
+    rows = explode_plans(pages.select(*PAGE, "plans"))
     return rows.select(*COLLECTION, "page_offset", "position", "plan.plan_id", "plan.plan_json")
 
 

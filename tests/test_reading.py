@@ -55,16 +55,17 @@ def test_features_read_only_the_fields_they_use(spark):
     assert copies(rows, "$['cost_sharings']") == 0
 
 
-def test_plans_are_listed_as_text_without_a_copy_of_the_body(spark, scratch_dir):
+@pytest.mark.parametrize("as_sent", [True, False])
+def test_plans_are_listed_as_text_without_a_copy_of_the_body(spark, scratch_dir, as_sent):
     made_up = ['{"id": "a", "n": [1.50, null, "\\"é\\n"], "o": {}}', '"{text}"', "null", "7", "[]"]
     long = ['{"id": "b", "n": 0.12345678901234567890123}', '{"id": 3, "n": 123456789012345678901234567890}']
     landed(spark, ['{"plans": [%s]}' % ", ".join(plans) for plans in (made_up, long)] + ['{"plans": {}}', '{"plans": null}', "{}"]).withColumn(
         "page_offset", F.col("response_id") * 25).write.parquet(f"{scratch_dir}/plan_responses.parquet")
-    rows = concat_pages(spark, scratch_dir)
+    rows = concat_pages(spark, scratch_dir, as_sent)
     found = [(r.plan_id, json.loads(r.plan_json, parse_float=str)) for r in rows.orderBy("position").collect()]
     assert [(i, v) for i, v in found[1:]] == [(None, "{text}"), (None, None), (None, 7), (None, []), ("b", {"id": "b", "n": "0.12345678901234567890123"}), (None, {"id": 3, "n": 123456789012345678901234567890})]
     assert found[0][0] == "a" and float(found[0][1]["n"][0]) == 1.5 and found[0][1]["n"][1:] == [None, '"é\n'] and found[0][1]["o"] == {}
-    assert copies(rows, "$[0], VariantType") == 0
+    assert copies(rows, "$[0], VariantType") == 0 and ("from_json" in rows._jdf.queryExecution().optimizedPlan().toString()) == as_sent
 
 
 def test_all_plans_are_listed_without_a_copy_of_the_body(spark):
