@@ -68,6 +68,7 @@ def test_registered_stream_jobs_match_sql(spark, job):
 
 def test_landing_holds_no_batch_in_memory(spark, scratch_dir, monkeypatch):
     """A batch of all responses is kept on disk between the two sinks."""
+    spark.catalog.clearCache()  # tables that other tests left in memory
     held, write = [], S.write_batch
 
     def watched(df, path, batch_id):
